@@ -57,13 +57,25 @@ class HistoryTable:
         """Apply a load of the raw change log; rows at or before the high-water mark are skipped."""
         mark = self.high_water_mark()
         arriving = raw_events if mark is None else raw_events.where(F.col("loaded_at") > F.lit(mark))
-        valid = loaders.valid_subscription_events(arriving).withColumn("customer_bucket", customer_bucket(self.buckets))
-        summary = arriving.agg(F.max("loaded_at").alias("loaded_until")).first()
-        loaded_until = summary["loaded_until"]
+        loaded_until = arriving.agg(F.max("loaded_at").alias("loaded_until")).first()["loaded_until"]
         if loaded_until is None:
             return self.read()
         load_id = int(loaded_until.timestamp() * 1_000_000)
-        staged = valid.withColumn("load_id", F.lit(load_id))
+        self.apply_events(loaders.valid_subscription_events(arriving), load_id)
+        self.spark.createDataFrame([(loaded_until,)], "loaded_until timestamp").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(self.state_path)
+        return self.read()
+
+    def apply_events(self, valid_events: DataFrame, load_id: int) -> None:
+        """Store typed events under ``load_id`` and rebuild the history of the buckets they touch.
+
+        Reapplying the same ``load_id`` replaces its own partitions, so a
+        retried load or micro-batch never duplicates events.
+        """
+        staged = valid_events.select("customer_id", "plan_id", "start_date", "loaded_at").withColumns(
+            {"customer_bucket": customer_bucket(self.buckets), "load_id": F.lit(load_id).cast("long")}
+        )
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -78,22 +90,18 @@ class HistoryTable:
             .distinct()
             .collect()
         ]
-        if touched:
-            events = self.spark.read.parquet(self.events_path).where(F.col("customer_bucket").isin(touched))
-            if mark is not None:
-                events = events.where(F.col("load_id") <= load_id)
-            rebuilt = plan_history(events, self.plans).withColumn("customer_bucket", customer_bucket(self.buckets))
-            mode = "dynamic" if mark is not None else "static"
-            (
-                rebuilt.write.mode("overwrite")
-                .option("partitionOverwriteMode", mode)
-                .partitionBy("customer_bucket")
-                .parquet(self.history_path)
-            )
-        self.spark.createDataFrame([(loaded_until,)], "loaded_until timestamp").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self.state_path)
-        return self.read()
+        if not touched:
+            return
+        events = self.spark.read.parquet(self.events_path).where(
+            F.col("customer_bucket").isin(touched) & (F.col("load_id") <= load_id)
+        )
+        rebuilt = plan_history(events, self.plans).withColumn("customer_bucket", customer_bucket(self.buckets))
+        (
+            rebuilt.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("customer_bucket")
+            .parquet(self.history_path)
+        )
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.history_path).select(*HISTORY_COLUMNS)

@@ -22,8 +22,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed Parquet table exists at ``path``."""
+    """True when a table with committed data exists at ``path``.
+
+    A folder counts once it holds a visible entry (a data file or a partition
+    folder); hidden and underscore entries are staging or metadata.  Tables
+    written with dynamic partition overwrite carry no ``_SUCCESS`` marker, so
+    the marker is not required.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path.suffix("/_SUCCESS")) if fs.exists(hadoop_path) else False
+    if not fs.exists(hadoop_path):
+        return False
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False

@@ -20,21 +20,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read raw table ``name`` as a file stream, in file arrival order.
+    """Read raw table ``name`` as a file stream under its declared schema, in file arrival order.
 
-    Works whether the table is one Parquet file or a folder of part files that
-    keeps growing as new files land.
+    A table stored as a folder of part files is followed as new files land; a
+    table stored as a single file is read from its folder with a name filter.
     """
-    import os
-
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schemas.RAW_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
+    if is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
 class Dataset:
