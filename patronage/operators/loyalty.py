@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import as_date, join_names, label_or, sorted_distinct_join
-from patronage.operators.relational import extreme_per_key, repeat_rows, small_dimension
+from patronage.operators.relational import repeat_rows, small_dimension
 
 NOT_MEMBER = "not member"
 
@@ -101,23 +101,27 @@ def visit_days(purchases: DataFrame, formatted: bool = True) -> DataFrame:
     return out.select("customer_id", F.concat(F.col("days").cast("string"), F.lit(" days")).alias("number_of_days"))
 
 
-def _daily_baskets(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Per customer and day: the set of menu names bought and whether any product was on the menu."""
-    # Name and price may both be NULL on the menu, so the match itself is carried as a flag.
-    dim = small_dimension(menu.select("product_id", "product_name", F.lit(True).alias("on_menu")))
-    rows = purchases.where(F.col("customer_id").isNotNull()).join(dim, "product_id", "left")
-    return rows.groupBy("customer_id", "order_date").agg(
-        F.collect_set("product_name").alias("names"),
-        F.max(F.col("on_menu").isNotNull()).alias("any_known"),
-    )
+def _names_on_edge_day(rows: DataFrame, sep: str, pick: str = "min") -> DataFrame:
+    """Distinct names bought on each customer's earliest (or latest) day among ``rows``.
+
+    ``rows`` holds ``(customer_id, order_date, product_name)`` with dates
+    present.  The edge day comes from a plain hash aggregate (combined
+    map-side), and names are collected only for that day's rows, which are
+    joined back on ``(customer_id, order_date)`` so a hot customer spreads
+    over its days.  Names are sorted in binary text order; NULL names are
+    skipped and an all-NULL day gives NULL.
+    """
+    agg = F.min if pick == "min" else F.max
+    edge = rows.groupBy("customer_id").agg(agg("order_date").alias("order_date"))
+    on_day = rows.join(edge, ["customer_id", "order_date"])
+    return on_day.groupBy("customer_id").agg(sorted_distinct_join(F.collect_set("product_name"), sep).alias("names"))
 
 
-def _first_day_names(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Per customer: names bought on the earliest day with an on-menu product (NULL if none)."""
-    baskets = _daily_baskets(purchases, menu)
-    qualifying = F.col("any_known") & F.col("order_date").isNotNull()
-    picked = F.min(F.when(qualifying, F.struct("order_date", "names"))).alias("first")
-    return baskets.groupBy("customer_id").agg(picked)
+def _known_dated(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    dated = purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    return _priced(dated.select("customer_id", "order_date", "product_id"), menu).select(
+        "customer_id", "order_date", "product_name"
+    )
 
 
 def first_items(purchases: DataFrame, menu: DataFrame, sep: str = ",") -> DataFrame:
@@ -126,14 +130,16 @@ def first_items(purchases: DataFrame, menu: DataFrame, sep: str = ",") -> DataFr
     The first day is the earliest dated purchase of an on-menu product.
     Customers without such a purchase have no row.
     """
-    firsts = _first_day_names(purchases, menu).where(F.col("first").isNotNull())
-    return firsts.select("customer_id", sorted_distinct_join(F.col("first.names"), sep).alias("first_item"))
+    firsts = _names_on_edge_day(_known_dated(purchases, menu), sep)
+    return firsts.select("customer_id", F.col("names").alias("first_item"))
 
 
 def first_basket(purchases: DataFrame, menu: DataFrame, sep: str = ", ") -> DataFrame:
     """:func:`first_items` joined by ``sep`` for every customer who ever bought (NULL if none)."""
-    firsts = _first_day_names(purchases, menu)
-    return firsts.select("customer_id", sorted_distinct_join(F.col("first.names"), sep).alias("first_item"))
+    firsts = _names_on_edge_day(_known_dated(purchases, menu), sep)
+    return _customers(purchases).join(firsts, "customer_id", "left").select(
+        "customer_id", F.col("names").alias("first_item")
+    )
 
 
 def top_products(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
@@ -206,11 +212,8 @@ def last_purchase_before_joining(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, sep: str = ", "
 ) -> DataFrame:
     """Distinct names bought on each customer's last day before enrolment, or ``not member``."""
-    daily = _before_joining(purchases, menu, members).groupBy("customer_id", "order_date").agg(
-        F.collect_set("product_name").alias("names")
-    )
-    last = extreme_per_key(daily, ["customer_id"], F.col("order_date"), F.col("names"), pick="max")
-    lists = last.select("customer_id", sorted_distinct_join(F.col("_value"), sep).alias("last_product"))
+    before = _before_joining(purchases, menu, members).select("customer_id", "order_date", "product_name")
+    lists = _names_on_edge_day(before, sep, pick="max").select("customer_id", F.col("names").alias("last_product"))
     return _customers(purchases).join(lists, "customer_id", "left").select(
         "customer_id", F.coalesce("last_product", F.lit(NOT_MEMBER)).alias("last_product")
     )
