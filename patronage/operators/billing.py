@@ -16,11 +16,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import in_year, month_index, money, month_start
-from patronage.operators.relational import small_dimension
+from patronage.operators.relational import number_within_key, small_dimension
 from patronage.operators.subscriptions import BASIC_MONTHLY, HISTORY_COLUMNS, PRO_ANNUAL, PRO_MONTHLY, REPORT_YEAR
 
 # Months between payments of each paid plan.
@@ -66,9 +66,10 @@ def opening_charges(
 
 
 def _number_payments(payments: DataFrame) -> DataFrame:
-    order = Window.partitionBy("customer_id").orderBy("payment_date", "plan_id", F.col("amount").desc())
-    return payments.select(
-        "customer_id", "plan_id", "plan_name", "payment_date", "amount", F.row_number().over(order).cast("long").alias("payment_order")
+    """Number each customer's payments by date, then plan id, then amount descending."""
+    cols = payments.select("customer_id", "plan_id", "plan_name", "payment_date", "amount")
+    return number_within_key(
+        cols, "customer_id", "payment_date", [F.col("plan_id"), F.col("amount").desc()], "payment_order"
     )
 
 

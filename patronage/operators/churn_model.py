@@ -3,8 +3,8 @@
 Each plan-history row is an interval on one plan.  A closed interval of a
 non-churn plan is a training example, labelled 1 when the customer's next
 event is churn.  Features describe the interval and the customer's path so
-far and are all computed with one window over the history (one shuffle by
-customer).  A logistic regression from Spark MLlib is fitted on intervals
+far; running counts are taken per customer and day and carried across days
+through a per-day summary, so no task holds all of one customer's rows.  A logistic regression from Spark MLlib is fitted on intervals
 that closed on or before ``as_of`` and scores the intervals in force on
 ``as_of``.  Training and scoring run distributed; nothing is collected.
 """
@@ -18,11 +18,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import as_date
-from patronage.operators.relational import in_force
+from patronage.operators.relational import count_before, in_force
 from patronage.operators.subscriptions import CHURN, TRIAL
 
 SCORING_DATE = dt.date(2021, 12, 31)
@@ -36,13 +36,12 @@ def interval_features(history: DataFrame, as_of: dt.date | str | None = None, ch
     ``days_on_plan`` is the interval's length so far: up to ``next_date`` for
     closed intervals, up to ``as_of`` for open ones.
     """
-    w = Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     end = F.coalesce(F.col("next_date"), as_date(as_of) if as_of is not None else F.col("start_date"))
-    feats = history.select(
-        "*",
-        (F.row_number().over(w) - 1).cast("double").alias("changes_before"),
-        F.coalesce(F.sum((F.col("plan_name") == churn_plan).cast("int")).over(before), F.lit(0)).cast("double").alias("churns_before"),
+    tie = [F.col("plan_id")]
+    feats = count_before(history, "customer_id", "start_date", tie, F.lit(True), "changes_before")
+    feats = count_before(feats, "customer_id", "start_date", tie, F.col("plan_name") == churn_plan, "churns_before")
+    feats = feats.withColumns(
+        {"changes_before": F.col("changes_before").cast("double"), "churns_before": F.col("churns_before").cast("double")}
     )
     return feats.where(F.col("plan_name") != churn_plan).select(
         "customer_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Dimension tables larger than this many rows are joined without a broadcast.
@@ -48,3 +48,89 @@ def in_force(start: Column, end: Column, day: Column) -> Column:
 def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
     """Expand each row into ``count_col`` identical rows (undoes a count)."""
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int")))).drop("_copy", count_col)
+
+
+def with_neighbours(df: DataFrame, key: str, day: str, tie: str, columns: list[str]) -> DataFrame:
+    """Add ``next_<c>`` and ``past_<c>`` for each of ``columns`` and ``day``: the values of
+    the following and preceding row of the same ``key`` in ``(day, tie)`` order.
+    Also adds ``first_<day>``, the key's earliest day, and ``seq_in_day``, the
+    row's place within its day.
+
+    Equivalent to ``lead``/``lag`` over ``Window.partitionBy(key).orderBy(day, tie)``
+    but no task ever holds all rows of one key: neighbours are found within
+    each ``(key, day)`` group, and the first and last row of every group are
+    linked to the adjacent days through a summary with one row per key and
+    day, whose size per key is bounded by the calendar.  The summary is joined
+    back on ``(key, day)``, the partitioning the rows already have, so only
+    the small summary moves again.  Rows equal in ``day`` and ``tie`` must be
+    interchangeable.
+    """
+    in_day = Window.partitionBy(key, day).orderBy(tie)
+    values = [*columns, day]
+    within = df.select(
+        "*",
+        *[F.lead(c).over(in_day).alias(f"_in_next_{c}") for c in columns],
+        *[F.lag(c).over(in_day).alias(f"_in_past_{c}") for c in columns],
+        F.lead(F.lit(True)).over(in_day).isNull().alias("_last_in_day"),
+        F.lag(F.lit(True)).over(in_day).isNull().alias("_first_in_day"),
+        F.row_number().over(in_day).alias("seq_in_day"),
+    )
+    # Only each day's first and last rows cross day boundaries: in (day, seq) order the
+    # edge row before a day's first row is the previous day's last row, and the one
+    # after a day's last row is the next day's first row.
+    edges = within.where(F.col("_first_in_day") | F.col("_last_in_day")).select(
+        key, day, "seq_in_day", "_first_in_day", "_last_in_day", F.struct(*values).alias("_row")
+    )
+    across = Window.partitionBy(key).orderBy(day, "seq_in_day")
+    stitched = edges.select(
+        key,
+        day,
+        F.when(F.col("_last_in_day"), F.lead("_row").over(across)).alias("_next_day_row"),
+        F.when(F.col("_first_in_day"), F.lag("_row").over(across)).alias("_past_day_row"),
+        F.min(day).over(Window.partitionBy(key)).alias(f"first_{day}"),
+    )
+    linked = stitched.groupBy(key, day).agg(
+        F.first("_next_day_row", ignorenulls=True).alias("_next_day_row"),
+        F.first("_past_day_row", ignorenulls=True).alias("_past_day_row"),
+        F.min(f"first_{day}").alias(f"first_{day}"),
+    )
+    joined = within.join(linked, [key, day])
+    out = []
+    for c in columns:
+        out.append(F.when(F.col("_last_in_day"), F.col(f"_next_day_row.{c}")).otherwise(F.col(f"_in_next_{c}")).alias(f"next_{c}"))
+        out.append(F.when(F.col("_first_in_day"), F.col(f"_past_day_row.{c}")).otherwise(F.col(f"_in_past_{c}")).alias(f"past_{c}"))
+    out.append(F.when(F.col("_last_in_day"), F.col(f"_next_day_row.{day}")).otherwise(F.col(day)).alias(f"next_{day}"))
+    out.append(F.when(F.col("_first_in_day"), F.col(f"_past_day_row.{day}")).otherwise(F.col(day)).alias(f"past_{day}"))
+    return joined.select(*df.columns, *out, f"first_{day}", "seq_in_day")
+
+
+def number_within_key(df: DataFrame, key: str, day: str, order: list[Column], name: str) -> DataFrame:
+    """Number each key's rows 1, 2, ... by ``day`` then ``order``, without one task per key.
+
+    Rows are numbered within each ``(key, day)`` group; each group's offset is
+    the running total of earlier days' row counts, taken over a summary with
+    one row per key and day.
+    """
+    in_day = Window.partitionBy(key, day).orderBy(*order)
+    within = df.withColumn("_rn", F.row_number().over(in_day))
+    sizes = within.groupBy(key, day).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(key, day, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = within.join(offsets, [key, day])
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_rn")).cast("long").alias(name))
+
+
+def count_before(df: DataFrame, key: str, day: str, order: list[Column], flag: Column, name: str) -> DataFrame:
+    """Add ``name``: how many earlier rows of the same key (by ``day`` then ``order``) satisfy ``flag``.
+
+    Counted within each ``(key, day)`` group, plus a running total over a
+    summary with one row per key and day, so no task holds all rows of a key.
+    """
+    in_day = Window.partitionBy(key, day).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    hit = F.when(flag, F.lit(1)).otherwise(F.lit(0))
+    within = df.withColumns({"_hit": hit}).withColumn("_in_day", F.coalesce(F.sum("_hit").over(in_day), F.lit(0)))
+    per_day = within.groupBy(key, day).agg(F.sum("_hit").alias("_day_hits"))
+    earlier = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(key, day, F.coalesce(F.sum("_day_hits").over(earlier), F.lit(0)).alias("_offset"))
+    joined = within.join(offsets, [key, day])
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_in_day")).cast("long").alias(name))

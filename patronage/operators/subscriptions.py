@@ -30,7 +30,7 @@ from patronage.functions.expressions import (
     round_half_up_ratio,
     tenths_label,
 )
-from patronage.operators.relational import in_force, small_dimension
+from patronage.operators.relational import in_force, small_dimension, with_neighbours
 
 TRIAL = "trial"
 BASIC_MONTHLY = "basic monthly"
@@ -57,30 +57,26 @@ def _plan_names(plans: DataFrame) -> DataFrame:
     return small_dimension(plans.select("plan_id", "plan_name"))
 
 
-def event_order() -> Window:
-    """Each customer's events in time order, same-day changes by plan id."""
-    return Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
-
-
 def plan_history(events: DataFrame, plans: DataFrame) -> DataFrame:
     """Each event with the customer's next and previous plan, their dates and first date.
 
-    Events on plans missing from ``plans`` are dropped first.  All windows
-    share one partitioning and ordering, so Spark plans a single shuffle and
-    sort.
+    Events on plans missing from ``plans`` are dropped first.  Neighbours are
+    found per customer and day and linked across days through a per-day
+    summary (:func:`patronage.operators.relational.with_neighbours`), so a
+    customer with a huge share of all events is never sorted in one task.
     """
     named = events.select("customer_id", "plan_id", "start_date").join(_plan_names(plans), "plan_id")
-    w = event_order()
-    return named.select(
+    linked = with_neighbours(named, "customer_id", "start_date", "plan_id", ["plan_name"])
+    return linked.select(
         "customer_id",
         "plan_id",
         "plan_name",
         "start_date",
-        F.lead("plan_name").over(w).alias("next_plan"),
-        F.lead("start_date").over(w).alias("next_date"),
-        F.first("start_date").over(w).alias("first_date"),
-        F.lag("plan_name").over(w).alias("past_plan"),
-        F.lag("start_date").over(w).alias("past_date"),
+        F.col("next_plan_name").alias("next_plan"),
+        F.col("next_start_date").alias("next_date"),
+        F.col("first_start_date").alias("first_date"),
+        F.col("past_plan_name").alias("past_plan"),
+        F.col("past_start_date").alias("past_date"),
     )
 
 
@@ -94,25 +90,16 @@ def customer_journeys(events: DataFrame, plans: DataFrame, customers: DataFrame)
     dim = small_dimension(plans.select("plan_id", "plan_name", F.lit(True).alias("known")))
     ev = chosen.select("customer_id", "plan_id", "start_date").join(dim, "plan_id", "left")
     ev = ev.withColumn("known", F.col("known").isNotNull())
-    w = event_order()
-    ev = ev.select(
-        "customer_id",
-        "start_date",
-        "plan_name",
-        "known",
-        F.row_number().over(w).alias("seq"),
-        F.lead("start_date").over(w).alias("next_date"),
-        F.lead("plan_name").over(w).alias("next_plan"),
-        F.lead("known").over(w).alias("next_known"),
-    ).where("known")
+    linked = with_neighbours(ev, "customer_id", "start_date", "plan_id", ["plan_name", "known"]).where("known")
     gap = F.concat(
-        F.datediff("next_date", "start_date").cast("string"), F.lit(" days before "), F.col("next_plan")
+        F.datediff("next_start_date", "start_date").cast("string"), F.lit(" days before "), F.col("next_plan_name")
     )
-    plan_list = F.array_sort(F.collect_list(F.struct("seq", "plan_name")))
-    gap_list = F.array_sort(F.collect_list(F.when(F.col("next_known"), F.struct("seq", gap.alias("text")))))
-    return ev.groupBy("customer_id").agg(
+    order = [F.col("start_date"), F.col("seq_in_day")]
+    plan_list = F.array_sort(F.collect_list(F.struct(*order, F.col("plan_name").alias("text"))))
+    gap_list = F.array_sort(F.collect_list(F.when(F.col("next_known"), F.struct(*order, gap.alias("text")))))
+    return linked.groupBy("customer_id").agg(
         F.min("start_date").alias("start_date"),
-        join_names(F.transform(plan_list, lambda s: s["plan_name"]), ",").alias("plans"),
+        join_names(F.transform(plan_list, lambda s: s["text"]), ",").alias("plans"),
         join_names(F.transform(gap_list, lambda s: s["text"]), ",").alias("days_difference"),
     )
 
