@@ -63,8 +63,11 @@ def with_neighbours(df: DataFrame, key: str, day: str, tie: str, columns: list[s
     day, whose size per key is bounded by the calendar.  The summary is joined
     back on ``(key, day)``, the partitioning the rows already have, so only
     the small summary moves again.  Rows equal in ``day`` and ``tie`` must be
-    interchangeable.
+    interchangeable, and rows need a key and a day.
     """
+    # Stating the non-null keys up front keeps both uses of the shuffled rows identical,
+    # so Spark shuffles them once and reuses the exchange.
+    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
     in_day = Window.partitionBy(key, day).orderBy(tie)
     values = [*columns, day]
     within = df.select(
@@ -109,8 +112,9 @@ def number_within_key(df: DataFrame, key: str, day: str, order: list[Column], na
 
     Rows are numbered within each ``(key, day)`` group; each group's offset is
     the running total of earlier days' row counts, taken over a summary with
-    one row per key and day.
+    one row per key and day.  Rows need a key and a day.
     """
+    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
     in_day = Window.partitionBy(key, day).orderBy(*order)
     within = df.withColumn("_rn", F.row_number().over(in_day))
     sizes = within.groupBy(key, day).agg(F.count(F.lit(1)).alias("_n"))
@@ -125,7 +129,9 @@ def count_before(df: DataFrame, key: str, day: str, order: list[Column], flag: C
 
     Counted within each ``(key, day)`` group, plus a running total over a
     summary with one row per key and day, so no task holds all rows of a key.
+    Rows need a key and a day.
     """
+    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
     in_day = Window.partitionBy(key, day).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     hit = F.when(flag, F.lit(1)).otherwise(F.lit(0))
     within = df.withColumns({"_hit": hit}).withColumn("_in_day", F.coalesce(F.sum("_hit").over(in_day), F.lit(0)))
