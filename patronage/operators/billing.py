@@ -201,3 +201,12 @@ def upgrade_credit_totals(charges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("upgrades"),
         F.sum(F.col("price") - F.col("amount")).cast("decimal(20,2)").alias("credit_total"),
     )
+
+
+def revenue_by_plan_month(payments: DataFrame) -> DataFrame:
+    """Payments, paying customers and revenue per calendar month and plan."""
+    return payments.groupBy(month_start(F.col("payment_date")).alias("month"), "plan_name").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_distinct("customer_id").alias("paying_customers"),
+        F.sum("amount").cast("decimal(20,2)").alias("amount"),
+    )

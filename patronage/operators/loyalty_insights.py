@@ -162,3 +162,41 @@ def late_purchase_arrivals(purchases: DataFrame) -> DataFrame:
         F.count(F.when(F.col("late"), True)).alias("late_rows"),
         F.max("lateness").cast("int").alias("max_lateness_days"),
     )
+
+
+def rfm_segments(purchases: DataFrame, menu: DataFrame, as_of: str | None = None, bands: int = 5) -> DataFrame:
+    """Recency, frequency and monetary scores of each customer, in ``bands`` bands each.
+
+    Recency is days from the last visit to ``as_of`` (default: the latest
+    purchase day), frequency the number of visit days and monetary the menu
+    spend.  Band edges are approximate quantiles of each measure over all
+    customers: a few numbers per measure from one distributed aggregate, so
+    no global sort or single-partition window is needed.  Scores run from 1
+    to ``bands``; a recent visit, many visits and high spend score high.
+    """
+    daily = _daily_totals(purchases.where(F.col("order_date").isNotNull()), menu)
+    per_customer = daily.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_visit"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(F.sum("spend"), F.lit(0)).alias("monetary"),
+    )
+    reference = as_of if as_of is not None else daily.agg(F.max("order_date").alias("d")).first()["d"]
+    measured = per_customer.withColumn("recency", F.datediff(F.lit(reference).cast("date"), "last_visit"))
+    probabilities = [i / bands for i in range(1, bands)]
+    edges = measured.approxQuantile(["recency", "frequency", "monetary"], probabilities, 0.001)
+
+    def band(column: str, cuts: list[float]):
+        score = F.lit(1)
+        for cut in cuts:
+            score = score + F.when(F.col(column) > F.lit(cut), 1).otherwise(0)
+        return score
+
+    return measured.select(
+        "customer_id",
+        "recency",
+        "frequency",
+        "monetary",
+        (F.lit(bands + 1) - band("recency", edges[0])).cast("int").alias("r_score"),
+        band("frequency", edges[1]).cast("int").alias("f_score"),
+        band("monetary", edges[2]).cast("int").alias("m_score"),
+    )

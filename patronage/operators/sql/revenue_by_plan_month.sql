@@ -1,0 +1,43 @@
+WITH RECURSIVE raw AS (
+  SELECT trim(customer_id, ' ') AS c, trim(plan_id, ' ') AS p, start_date, loaded_at FROM subscription_events
+), events AS (
+  SELECT CAST(c AS BIGINT) AS customer_id, CAST(p AS BIGINT) AS plan_id, start_date, loaded_at
+  FROM raw
+  WHERE regexp_full_match(c, '[0-9]+') AND TRY_CAST(c AS BIGINT) IS NOT NULL
+    AND regexp_full_match(p, '[0-9]+') AND TRY_CAST(p AS BIGINT) IS NOT NULL
+    AND start_date IS NOT NULL
+), history AS (
+  SELECT e.customer_id, e.plan_id, p.plan_name, e.start_date,
+         LEAD(p.plan_name) OVER w AS next_plan,
+         LEAD(e.start_date) OVER w AS next_date,
+         MIN(e.start_date) OVER (PARTITION BY e.customer_id) AS first_date,
+         LAG(p.plan_name) OVER w AS past_plan,
+         LAG(e.start_date) OVER w AS past_date
+  FROM events e JOIN plans p ON p.plan_id = e.plan_id
+  WINDOW w AS (PARTITION BY e.customer_id ORDER BY e.start_date, e.plan_id)
+), charges AS (
+  SELECT h.*, p.price, h.start_date AS payment_date,
+         CAST(CASE WHEN h.plan_name IN ('pro monthly', 'pro annual') AND h.past_plan = 'basic monthly'
+                   THEN p.price - (SELECT price FROM plans WHERE plan_name = 'basic monthly')
+                   ELSE p.price END AS DECIMAL(10,2)) AS amount
+  FROM history h JOIN plans p ON p.plan_id = h.plan_id
+  WHERE h.plan_name IN ('basic monthly', 'pro monthly', 'pro annual')
+), pay AS (
+  SELECT customer_id, plan_id, plan_name, payment_date, amount, price, next_date,
+         CASE WHEN plan_name = 'pro annual' THEN 12 ELSE 1 END AS step
+  FROM charges
+  UNION ALL
+  SELECT customer_id, plan_id, plan_name, CAST(payment_date + to_months(step) AS DATE), CAST(price AS DECIMAL(10,2)),
+         price, next_date, step
+  FROM pay
+  WHERE payment_date < DATE '2020-12-01'
+    AND (next_date IS NULL OR CAST(payment_date + to_months(step) AS DATE) < next_date)
+), payments AS (
+  SELECT customer_id, plan_id, plan_name, payment_date, amount,
+         CAST(ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY payment_date, plan_id, amount DESC) AS BIGINT) AS payment_order
+  FROM pay
+  WHERE payment_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
+)
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month, plan_name, COUNT(*) AS payments,
+       COUNT(DISTINCT customer_id) AS paying_customers, CAST(SUM(amount) AS DECIMAL(20,2)) AS amount
+FROM payments GROUP BY 1, 2

@@ -42,6 +42,10 @@ def subscription_revenue_per_customer(spark: SparkSession, data_dir: str) -> Dat
     return B.subscription_revenue_per_customer(payment_schedule(spark, data_dir))
 
 
+def revenue_by_plan_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.revenue_by_plan_month(payment_schedule(spark, data_dir))
+
+
 def upgrade_credit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.upgrade_credit_totals(opening_charges(spark, data_dir))
 

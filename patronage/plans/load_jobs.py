@@ -56,7 +56,7 @@ def load_dimension_tables(spark: SparkSession, data_dir: str, strict: bool = Fal
     written; with ``strict=True`` the job then raises :class:`DimensionKeyError`.
     """
     tables = _dimensions(spark, data_dir)
-    report = key_report(tables, DIMENSION_KEYS).cache()
+    report = key_report(tables, DIMENSION_KEYS)
     bad = sum(row["bad_key_rows"] for row in report.select("bad_key_rows").collect())
     if bad:
         log.error("dimension keys are NULL or repeated in %s; nothing written", data_dir)

@@ -25,3 +25,9 @@ def test_billing_query_matches_reference_sql(spark, data_root, name, folder):
     df = getattr(jobs, name)(spark, data_dir)
     assert_schema(df, SCHEMAS[name])
     assert_matches_sql(df, data_dir, reference_sql(name))
+
+
+def test_revenue_by_plan_month_matches_reference_sql(spark, odd):
+    df = jobs.revenue_by_plan_month(spark, odd)
+    assert_schema(df, "month date, plan_name string, payments bigint, paying_customers bigint, amount decimal(20,2)")
+    assert_matches_sql(df, odd, reference_sql("revenue_by_plan_month"))

@@ -46,3 +46,20 @@ def test_ordered_ledger_export_numbers_rows_in_order(spark, odd):
 
     expected = duck(odd).execute(reference_sql("ordered_ledger_export") + " ORDER BY row_position").fetchall()
     assert [tuple(r)[:5] for r in got] == [tuple(r)[:5] for r in expected]
+
+
+def test_rfm_segments_band_customers_by_quantiles(spark, odd):
+    df = jobs.rfm_segments(spark, odd)
+    rows = df.collect()
+    profile = jobs.customer_profile(spark, odd).where("visit_days > 0")
+    assert len(rows) == profile.count()
+    for score in ("r_score", "f_score", "m_score"):
+        counts = {}
+        for r in rows:
+            counts[r[score]] = counts.get(r[score], 0) + 1
+        assert set(counts) <= {1, 2, 3, 4, 5}
+    # Higher spend never gets a lower monetary score.
+    ordered = sorted(rows, key=lambda r: r.monetary)
+    assert all(a.m_score <= b.m_score for a, b in zip(ordered, ordered[1:]))
+    ordered = sorted(rows, key=lambda r: r.recency)
+    assert all(a.r_score >= b.r_score for a, b in zip(ordered, ordered[1:]))
