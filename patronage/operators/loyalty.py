@@ -323,7 +323,14 @@ def ranked_purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataF
     raw rows in one task.
     """
     ledger = purchase_ledger(purchases, menu, members)
-    member_days = ledger.where(F.col("member") == "Y").select("customer_id", "order_date").distinct()
+    dated = purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    member_days = (
+        dated.select("customer_id", "order_date")
+        .join(_enrolled(members), "customer_id")
+        .where(F.col("order_date") >= F.col("join_date"))
+        .select("customer_id", "order_date")
+        .distinct()
+    )
     ranks = member_days.withColumn(
         "ranking",
         F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date")).cast("long"),
