@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from patronage.operators.sql import reference_sql
@@ -44,3 +46,13 @@ def test_first_load_matches_history_of_that_load(spark, odd, tmp_path):
     got = table.apply(first)
     expected = plan_history(valid_subscription_events(first), d.plans)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_command_line_writes_a_job_result(spark, odd, tmp_path):
+    from patronage.__main__ import find_job, main
+
+    out = str(tmp_path / "churn")
+    assert main(["churn_rate", odd, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 1
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
