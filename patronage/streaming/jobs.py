@@ -143,7 +143,20 @@ def start_plan_history(spark: SparkSession, data_dir: str, out: str, checkpoint:
     """
     history = HistoryTable(spark, out, Dataset(spark, data_dir).plans, buckets)
     valid = loaders.valid_subscription_events(stream_table(spark, data_dir, "subscription_events", files_per_batch))
-    return _start(valid, "plan_history", checkpoint, lambda batch, batch_id: history.apply_events(batch, batch_id), mode="append", once=once)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _record_arrivals(batch, batch_id, F.col("start_date"), out + "/arrivals")
+        history.apply_events(batch, batch_id)
+
+    return _start(valid, "plan_history", checkpoint, apply, mode="append", once=once)
+
+
+def _record_arrivals(batch: DataFrame, batch_id: int, day, path: str) -> None:
+    """Append one row of arrival counts per micro-batch (replaced if the batch is replayed)."""
+    counts = batch.agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(_late(day, F.col("loaded_at"))).alias("late_rows")
+    ).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 def stream_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,10 @@ def test_plan_history_stream_resumes_to_batch_result(spark, staged, tmp_path):
     _interrupted(lambda *a, **k: J.start_plan_history(*a, buckets=8, **k), spark, staged, out, ckpt)
     d = Dataset(spark, staged)
     got = spark.read.parquet(out + "/history").select(*S.HISTORY_COLUMNS)
-    _same(got, S.plan_history(loaders.valid_subscription_events(d.subscription_events), d.plans))
+    valid = loaders.valid_subscription_events(d.subscription_events)
+    _same(got, S.plan_history(valid, d.plans))
+    arrivals = spark.read.parquet(out + "/arrivals").agg(F.sum("rows")).first()[0]
+    assert arrivals == valid.count()
 
 
 def test_online_order_units_stream_emits_each_order_once(spark, staged, tmp_path):
