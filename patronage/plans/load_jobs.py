@@ -26,18 +26,29 @@ class DimensionKeyError(RuntimeError):
 
 
 def load_purchase_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed purchase table and a quarantine of rows missing a key field."""
+    """Write the typed purchase table and a quarantine of rows missing a key field.
+
+    The typed table is partitioned by month of ``order_date`` so date filters
+    of later reports read only the months they need.
+    """
     raw = Dataset(spark, data_dir).purchases
     out = job_dir(spark, "purchases_typed", data_dir)
     write_table(loaders.quarantined_purchases(raw), job_dir(spark, "purchases_quarantine", data_dir))
-    return write_table(loaders.valid_purchases(raw), out)
+    typed = loaders.valid_purchases(raw)
+    monthly = typed.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    table = write_table(monthly, out, partition_by=["order_month"])
+    return table.select(*typed.columns)
 
 
 def load_subscription_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed change log and a quarantine of rows whose ids or date fail."""
+    """Write the typed change log, partitioned by month of ``start_date``, and a
+    quarantine of rows whose ids or date fail."""
     raw = Dataset(spark, data_dir).subscription_events
     write_table(loaders.quarantined_subscription_events(raw), job_dir(spark, "subscription_quarantine", data_dir))
-    return write_table(loaders.valid_subscription_events(raw), job_dir(spark, "subscription_events_typed", data_dir))
+    typed = loaders.valid_subscription_events(raw)
+    monthly = typed.withColumn("start_month", F.date_format("start_date", "yyyy-MM"))
+    table = write_table(monthly, job_dir(spark, "subscription_events_typed", data_dir), partition_by=["start_month"])
+    return table.select(*typed.columns)
 
 
 def _dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
