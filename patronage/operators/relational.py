@@ -27,19 +27,6 @@ def small_dimension(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     return F.broadcast(df) if fits else df
 
 
-def extreme_per_key(df: DataFrame, keys: list[str], order: Column, value: Column, pick: str = "min") -> DataFrame:
-    """For each key, the ``value`` of the row with the smallest (or largest) ``order``.
-
-    Runs as an aggregate of ``struct(order, value)``, so Spark combines it
-    map-side before the shuffle and a hot key never gathers into one task.
-    """
-    agg = F.min if pick == "min" else F.max
-    picked = agg(F.struct(order.alias("_order"), value.alias("_value"))).alias("_picked")
-    return df.groupBy(*keys).agg(picked).select(
-        *keys, F.col("_picked._order").alias("_order"), F.col("_picked._value").alias("_value")
-    )
-
-
 def in_force(start: Column, end: Column, day: Column) -> Column:
     """Interval ``[start, end)`` holds on ``day``; a NULL end is open."""
     return (start <= day) & (end.isNull() | (end > day))
