@@ -37,7 +37,7 @@ def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int")))).drop("_copy", count_col)
 
 
-def with_neighbours(df: DataFrame, key: str, day: str, tie: str, columns: list[str]) -> DataFrame:
+def _neighbours_split_by_day(df: DataFrame, key: str, day: str, tie: str, columns: list[str]) -> DataFrame:
     """Add ``next_<c>`` and ``past_<c>`` for each of ``columns`` and ``day``: the values of
     the following and preceding row of the same ``key`` in ``(day, tie)`` order.
     Also adds ``first_<day>``, the key's earliest day, and ``seq_in_day``, the
@@ -94,7 +94,7 @@ def with_neighbours(df: DataFrame, key: str, day: str, tie: str, columns: list[s
     return joined.select(*df.columns, *out, f"first_{day}", "seq_in_day")
 
 
-def number_within_key(df: DataFrame, key: str, day: str, order: list[Column], name: str) -> DataFrame:
+def _number_split_by_day(df: DataFrame, key: str, day: str, order: list[Column], name: str) -> DataFrame:
     """Number each key's rows 1, 2, ... by ``day`` then ``order``, without one task per key.
 
     Rows are numbered within each ``(key, day)`` group; each group's offset is
@@ -111,7 +111,7 @@ def number_within_key(df: DataFrame, key: str, day: str, order: list[Column], na
     return numbered.select(*df.columns, (F.col("_offset") + F.col("_rn")).cast("long").alias(name))
 
 
-def count_before(df: DataFrame, key: str, day: str, order: list[Column], flag: Column, name: str) -> DataFrame:
+def _count_before_split_by_day(df: DataFrame, key: str, day: str, order: list[Column], flag: Column, name: str) -> DataFrame:
     """Add ``name``: how many earlier rows of the same key (by ``day`` then ``order``) satisfy ``flag``.
 
     Counted within each ``(key, day)`` group, plus a running total over a
@@ -127,3 +127,88 @@ def count_before(df: DataFrame, key: str, day: str, order: list[Column], flag: C
     offsets = per_day.select(key, day, F.coalesce(F.sum("_day_hits").over(earlier), F.lit(0)).alias("_offset"))
     joined = within.join(offsets, [key, day])
     return joined.select(*df.columns, (F.col("_offset") + F.col("_in_day")).cast("long").alias(name))
+
+
+# Keys with more rows than this are treated as hot and ordered by day-split plans.
+HOT_KEY_ROWS = 1_000_000
+
+
+def split_hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into rows of ordinary keys and rows of hot keys (more than ``threshold`` rows).
+
+    The per-key count is combined map-side, and the hot-key list has at most
+    ``rows / threshold`` entries, so broadcasting it is bounded by
+    construction.  Rows without a key count as ordinary.
+    """
+    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold).select(key)
+    hot = F.broadcast(hot)
+    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
+
+
+def with_neighbours(
+    df: DataFrame, key: str, day: str, tie: str, columns: list[str], hot_threshold: int | None = HOT_KEY_ROWS
+) -> DataFrame:
+    """Add ``next_<c>`` and ``past_<c>`` for each of ``columns`` and ``day``: the values of
+    the following and preceding row of the same ``key`` in ``(day, tie)`` order,
+    plus ``first_<day>`` (the key's earliest day) and ``seq_in_day`` (the row's
+    place within its day).
+
+    Ordinary keys use one window partitioned by key.  Keys with more than
+    ``hot_threshold`` rows take a day-split plan in which no task holds all
+    rows of the key (:func:`_neighbours_split_by_day`).  Rows equal in
+    ``day`` and ``tie`` must be interchangeable, and rows need a key and a day.
+    With ``hot_threshold=None`` every key takes the day-split plan, which
+    avoids counting keys first (better when ``df`` is itself derived, since
+    each branch would recompute it).
+    """
+    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
+    if hot_threshold is None:
+        return _neighbours_split_by_day(df, key, day, tie, columns)
+    cold, hot = split_hot_keys(df, key, hot_threshold)
+    w = Window.partitionBy(key).orderBy(day, tie)
+    in_day = Window.partitionBy(key, day).orderBy(tie)
+    plain = cold.select(
+        *df.columns,
+        *[F.lead(c).over(w).alias(f"next_{c}") for c in columns],
+        *[F.lag(c).over(w).alias(f"past_{c}") for c in columns],
+        F.lead(day).over(w).alias(f"next_{day}"),
+        F.lag(day).over(w).alias(f"past_{day}"),
+        F.first(day).over(w).alias(f"first_{day}"),
+        F.row_number().over(in_day).alias("seq_in_day"),
+    )
+    return plain.unionByName(_neighbours_split_by_day(hot, key, day, tie, columns))
+
+
+def number_within_key(
+    df: DataFrame, key: str, day: str, order: list[Column], name: str, hot_threshold: int | None = HOT_KEY_ROWS
+) -> DataFrame:
+    """Number each key's rows 1, 2, ... by ``day`` then ``order``.
+
+    Ordinary keys use ``row_number`` over one window; hot keys a day-split
+    plan (:func:`_number_split_by_day`).  Rows need a key and a day.
+    """
+    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
+    if hot_threshold is None:
+        return _number_split_by_day(df, key, day, order, name)
+    cold, hot = split_hot_keys(df, key, hot_threshold)
+    w = Window.partitionBy(key).orderBy(F.col(day), *order)
+    plain = cold.select(*df.columns, F.row_number().over(w).cast("long").alias(name))
+    return plain.unionByName(_number_split_by_day(hot, key, day, order, name))
+
+
+def count_before(
+    df: DataFrame, key: str, day: str, order: list[Column], flag: Column, name: str, hot_threshold: int | None = HOT_KEY_ROWS
+) -> DataFrame:
+    """Add ``name``: how many earlier rows of the same key (by ``day`` then ``order``) satisfy ``flag``.
+
+    Ordinary keys use a running sum over one window; hot keys a day-split
+    plan (:func:`_count_before_split_by_day`).  Rows need a key and a day.
+    """
+    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
+    if hot_threshold is None:
+        return _count_before_split_by_day(df, key, day, order, flag, name)
+    cold, hot = split_hot_keys(df, key, hot_threshold)
+    w = Window.partitionBy(key).orderBy(F.col(day), *order).rowsBetween(Window.unboundedPreceding, -1)
+    hit = F.when(flag, F.lit(1)).otherwise(F.lit(0))
+    plain = cold.select(*df.columns, F.coalesce(F.sum(hit).over(w), F.lit(0)).cast("long").alias(name))
+    return plain.unionByName(_count_before_split_by_day(hot, key, day, order, flag, name))

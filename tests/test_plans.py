@@ -48,17 +48,14 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
     assert "IsNotNull(customer_id)" in purchases_scan
 
 
-def test_plan_history_never_gathers_a_customer_in_one_task(spark, sf001):
+def test_plan_history_routes_hot_customers_to_a_day_split_plan(spark, sf001):
     plan = plan_of(subscription_reports.history_of(spark, sf001))
+    # Ordinary customers are kept apart from hot ones by broadcast anti and semi joins
+    # against the hot-customer list; the hot rows move by customer and day.
+    assert "LeftAnti" in plan and "LeftSemi" in plan
     partitionings = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan)
     keys = [tuple(k.split("#")[0].strip() for k in p.split(",")[:-1]) for p in partitionings]
-    # Raw events move by customer and day; the one exchange keyed by customer alone
-    # carries only each day's first and last rows.
     assert ("customer_id", "start_date") in keys
-    assert keys.count(("customer_id",)) == 1
-    tree = plan.split("\n\n")[0].splitlines()
-    lone = [i for i, line in enumerate(tree) if "Exchange" in line][1:]
-    assert any("Filter" in tree[i + 1] or "Project" in tree[i + 1] for i in lone)
 
 
 def test_payment_schedule_expands_with_one_generate(spark, sf001):

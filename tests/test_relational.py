@@ -24,7 +24,12 @@ def random_rows(spark, request):
     return spark.createDataFrame(rows, "k bigint, day date, tie bigint, v string")
 
 
-def test_with_neighbours_equals_lead_and_lag(random_rows):
+@pytest.fixture(params=[None, 0, 100, 10_000], ids=["day-split", "all-hot", "one-hot", "none-hot"])
+def threshold(request):
+    return request.param
+
+
+def test_with_neighbours_equals_lead_and_lag(random_rows, threshold):
     w = Window.partitionBy("k").orderBy("day", "tie")
     expected = random_rows.select(
         "k", "day", "tie", "v",
@@ -32,26 +37,26 @@ def test_with_neighbours_equals_lead_and_lag(random_rows):
         F.lead("day").over(w).alias("next_day"), F.lag("day").over(w).alias("past_day"),
         F.min("day").over(Window.partitionBy("k")).alias("first_day"),
     )
-    got = with_neighbours(random_rows, "k", "day", "tie", ["v"]).select(
+    got = with_neighbours(random_rows, "k", "day", "tie", ["v"], hot_threshold=threshold).select(
         "k", "day", "tie", "v", "next_v", "past_v", "next_day", "past_day", "first_day"
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_number_within_key_equals_row_number(random_rows):
+def test_number_within_key_equals_row_number(random_rows, threshold):
     w = Window.partitionBy("k").orderBy("day", "tie", F.col("v").desc())
     expected = random_rows.select("k", "day", "tie", "v", F.row_number().over(w).cast("long").alias("n"))
-    got = number_within_key(random_rows, "k", "day", [F.col("tie"), F.col("v").desc()], "n")
+    got = number_within_key(random_rows, "k", "day", [F.col("tie"), F.col("v").desc()], "n", hot_threshold=threshold)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_count_before_equals_running_count(random_rows):
+def test_count_before_equals_running_count(random_rows, threshold):
     w = Window.partitionBy("k").orderBy("day", "tie").rowsBetween(Window.unboundedPreceding, -1)
     flag = F.col("tie") == 2
     expected = random_rows.select(
         "k", "day", "tie", "v", F.coalesce(F.sum(flag.cast("long")).over(w), F.lit(0)).alias("c")
     )
-    got = count_before(random_rows, "k", "day", [F.col("tie")], flag, "c")
+    got = count_before(random_rows, "k", "day", [F.col("tie")], flag, "c", hot_threshold=threshold)
     # Rows tied on (day, tie) are interchangeable, so compare the multiset of counts per tie group.
     key = ["k", "day", "tie"]
     agg = lambda df: df.groupBy(key).agg(F.sort_array(F.collect_list("c")).alias("cs"))
