@@ -7,6 +7,8 @@ Each ``start_*`` function starts a streaming query and returns it; each
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,11 +27,45 @@ from patronage.sources.tables import Dataset, stream_table
 from patronage.streaming.keyed_table import KeyedTable
 
 
+_batches = threading.Condition()
+_running_batches = 0
+
+
+def _tracked(batch_fn):
+    """Wrap a micro-batch function so :func:`stop` can wait for it to finish."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        global _running_batches
+        with _batches:
+            _running_batches += 1
+        try:
+            batch_fn(batch, batch_id)
+        finally:
+            with _batches:
+                _running_batches -= 1
+                _batches.notify_all()
+
+    return run
+
+
+def stop(query: StreamingQuery, timeout: float = 3600.0) -> None:
+    """Stop a query and wait until no micro-batch function of this process is still running.
+
+    Stopping interrupts the query's stream thread, but a Python micro-batch
+    function already running carries on writing; restarting before it ends
+    would let two runs write the same batch.  Waiting makes a stop-and-resume
+    in the same process as safe as a restart after a crash.
+    """
+    query.stop()
+    with _batches:
+        _batches.wait_for(lambda: _running_batches == 0, timeout)
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, batch_fn=None, mode: str = "update", once: bool = True, sink_path: str | None = None) -> StreamingQuery:
     writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="0 seconds")
     if batch_fn is not None:
-        return writer.foreachBatch(batch_fn).start()
+        return writer.foreachBatch(_tracked(batch_fn)).start()
     return writer.format("parquet").start(sink_path)
 
 
@@ -170,25 +206,43 @@ def stream_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
 UNIT_STREAM_COLUMNS = ["order_ref", "position", "customer_id", "order_date", "product_id", "loaded_at"]
 
 
+REF_BUCKETS = 64
+
+
 def _emit_order_units(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
     refs_path, units_path = out + "/emitted_refs", out + "/units"
-    copies = oo.chosen_copies(batch)
+    ref_bucket = F.pmod(F.xxhash64("order_ref"), F.lit(REF_BUCKETS)).cast("int")
+    copies = oo.chosen_copies(batch).withColumn("ref_bucket", ref_bucket).checkpoint(eager=True)
     if table_exists(spark, refs_path):
-        earlier = spark.read.parquet(refs_path).where(F.col("batch_id") < batch_id).select("order_ref")
+        touched = [r["ref_bucket"] for r in copies.select("ref_bucket").distinct().collect()]
+        earlier = (
+            spark.read.parquet(refs_path)
+            .where(F.col("ref_bucket").isin(touched) & (F.col("batch_id") < batch_id))
+            .select("order_ref")
+        )
         copies = copies.join(earlier, "order_ref", "left_anti")
     copies = copies.checkpoint(eager=True)
-    units = oo.order_units(copies).select(*UNIT_STREAM_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    units = oo.order_units(copies.drop("ref_bucket")).select(*UNIT_STREAM_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
     units.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(units_path)
-    refs = copies.select("order_ref").withColumn("batch_id", F.lit(batch_id).cast("long"))
-    refs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(refs_path)
+    refs = copies.select("order_ref", "ref_bucket").withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (
+        refs.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ref_bucket", "batch_id")
+        .parquet(refs_path)
+    )
 
 
 def start_online_order_units(spark: SparkSession, data_dir: str, out: str, checkpoint: str, files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
     """Turn arriving online orders into purchase units, once per order across restarts.
 
-    Emitted order references are kept in a table keyed by batch id; each
-    batch skips references emitted by earlier batches and, within the batch,
-    keeps the earliest copy.  A replayed batch overwrites its own partitions.
+    Emitted order references are kept in a table partitioned by a hash bucket
+    of the reference and by batch id; each batch reads only the buckets its
+    references fall in, skips references emitted by earlier batches and,
+    within the batch, keeps the earliest copy.  A replayed batch overwrites
+    its own partitions.  Files must land in arrival order (as a file stream
+    reads them by modification time), so an order's earliest copy is seen
+    first.
     """
     orders = stream_table(spark, data_dir, "online_orders", files_per_batch)
     return _start(orders, "online_order_units", checkpoint, lambda batch, batch_id: _emit_order_units(spark, batch, batch_id, out), mode="append", once=once)

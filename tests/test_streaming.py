@@ -1,5 +1,6 @@
 """Streams stopped part-way and resumed from their checkpoint end equal to the batch result."""
 
+import os
 import time
 
 import pytest
@@ -22,7 +23,12 @@ def staged(spark, odd, tmp_path_factory):
     """The odd tables with each streamed table cut into files in arrival order."""
     root = str(tmp_path_factory.mktemp("arrivals"))
     for name in STREAMED:
-        read_table(spark, odd, name).repartitionByRange(5, "loaded_at").write.parquet(f"{root}/{name}.parquet")
+        folder = f"{root}/{name}.parquet"
+        read_table(spark, odd, name).repartitionByRange(5, "loaded_at").write.parquet(folder)
+        # File streams read files in modification-time order: stamp them in arrival order.
+        parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+        for i, part in enumerate(parts):
+            os.utime(os.path.join(folder, part), (1_600_000_000 + i, 1_600_000_000 + i))
     for name in STATIC:
         read_table(spark, odd, name).coalesce(1).write.parquet(f"{root}/{name}.parquet")
     return root
@@ -35,7 +41,7 @@ def _stop_after(query, batches: int, timeout: float = 120.0) -> None:
         if len(done) >= batches:
             break
         time.sleep(0.2)
-    query.stop()
+    J.stop(query)
 
 
 def _same(a, b):
