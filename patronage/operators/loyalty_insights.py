@@ -200,3 +200,32 @@ def rfm_segments(purchases: DataFrame, menu: DataFrame, as_of: str | None = None
         band("frequency", edges[1]).cast("int").alias("f_score"),
         band("monetary", edges[2]).cast("int").alias("m_score"),
     )
+
+
+def customer_lifetime_value(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Spend over each customer's buying lifetime: tenure, active months and average monthly spend.
+
+    Tenure counts calendar months from the first to the last purchase month,
+    both included; active months are months with at least one purchase.
+    ``avg_monthly_spend`` is menu spend over tenure, rounded half up to cents,
+    and ``projected_yearly_spend`` is twelve times that.
+    """
+    daily = _daily_totals(purchases.where(F.col("order_date").isNotNull()), menu)
+    per_customer = daily.groupBy("customer_id").agg(
+        F.min("order_date").alias("_first"),
+        F.max("order_date").alias("_last"),
+        F.count_distinct(month_start(F.col("order_date"))).alias("active_months"),
+        F.coalesce(F.sum("spend"), F.lit(0)).alias("spend"),
+    )
+    tenure = (F.year("_last") * 12 + F.month("_last")) - (F.year("_first") * 12 + F.month("_first")) + 1
+    monthly = ratio_decimal(F.col("spend"), F.col("tenure_months"), 2, 12)
+    return per_customer.withColumn("tenure_months", tenure.cast("long")).select(
+        "customer_id",
+        month_start(F.col("_first")).alias("first_month"),
+        month_start(F.col("_last")).alias("last_month"),
+        "tenure_months",
+        "active_months",
+        "spend",
+        monthly.alias("avg_monthly_spend"),
+        (monthly * 12).cast("decimal(14,2)").alias("projected_yearly_spend"),
+    )

@@ -66,6 +66,11 @@ def visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return LI.visit_gaps(Dataset(spark, data_dir).purchases)
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Dataset(spark, data_dir)
+    return LI.customer_lifetime_value(d.purchases, d.menu)
+
+
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Dataset(spark, data_dir)
     return LI.rfm_segments(d.purchases, d.menu)

@@ -63,3 +63,23 @@ def test_rfm_segments_band_customers_by_quantiles(spark, odd):
     assert all(a.m_score <= b.m_score for a, b in zip(ordered, ordered[1:]))
     ordered = sorted(rows, key=lambda r: r.recency)
     assert all(a.r_score >= b.r_score for a, b in zip(ordered, ordered[1:]))
+
+
+def test_customer_lifetime_value_matches_pandas(spark, odd):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    import pandas as pd
+
+    got = {r.customer_id: r for r in jobs.customer_lifetime_value(spark, odd).collect()}
+    p = pd.read_parquet(f"{odd}/purchases.parquet")
+    m = pd.read_parquet(f"{odd}/menu.parquet")
+    p = p[p.customer_id.notna() & p.order_date.notna()]
+    p = p.merge(m[["product_id", "price"]], on="product_id", how="left")
+    assert set(got) == set(p.customer_id.unique())
+    for cid, rows in list(p.groupby("customer_id"))[:300]:
+        months = pd.to_datetime(rows.order_date).dt.to_period("M")
+        tenure = (months.max() - months.min()).n + 1
+        spend = int(rows.price.fillna(0).sum())
+        r = got[cid]
+        assert (r.tenure_months, r.active_months, r.spend) == (tenure, months.nunique(), spend)
+        assert r.avg_monthly_spend == (Decimal(spend) / tenure).quantize(Decimal("0.01"), ROUND_HALF_UP)
