@@ -37,6 +37,7 @@ def stepped(row, year):
 
 
 def random_history(seed: int):
+    # Made-up plan histories with month ends, leap days and same-day changes.
     rng = random.Random(seed)
     rows = []
     for customer in range(60):

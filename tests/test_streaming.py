@@ -120,3 +120,16 @@ def test_late_purchase_arrivals_stream_resumes_to_batch_result(spark, staged, tm
     _interrupted(J.start_late_purchase_arrivals, spark, staged, out, ckpt)
     got = spark.read.parquet(out).select("load_date", "rows", "dated_rows", "late_rows", "max_lateness_days")
     _same(got, late_purchase_arrivals(Dataset(spark, staged).purchases))
+
+
+def test_keyed_table_upsert_is_idempotent_on_replay(spark, tmp_path):
+    from patronage.streaming.keyed_table import KeyedTable
+
+    # Made-up keyed values: batch two updates one key and adds another, then is replayed.
+    table = KeyedTable(spark, str(tmp_path / "kt"), ["k"], buckets=4)
+    first = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v bigint")
+    second = spark.createDataFrame([("b", 20), ("d", 4)], "k string, v bigint")
+    table.upsert(first)
+    table.upsert(second)
+    table.upsert(second)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 20), ("c", 3), ("d", 4)]
