@@ -24,7 +24,7 @@ from patronage.session import job_dir, progress_dir
 from patronage.sources import loaders
 from patronage.sources import online_orders as oo
 from patronage.sources.tables import Dataset, stream_table
-from patronage.streaming.keyed_table import KeyedTable
+from patronage.streaming.keyed_table import KeyedTable, state_rows
 
 
 _batches = threading.Condition()
@@ -96,6 +96,29 @@ def start_customer_spend(spark: SparkSession, data_dir: str, out: str, checkpoin
     return _start(totals, "customer_spend", checkpoint, lambda batch, _id: table.upsert(batch), once=once)
 
 
+# Key and aggregate names of each aggregating stream's state, in state order.
+CUSTOMER_SPEND_STATE = ("customer_id", "units", "spend", "last_loaded_at", "late_units")
+MEMBER_POINTS_STATE = ("customer_id", "points", "late_units")
+MONTHLY_TRIAL_STATE = ("_month", "trial_count", "late_rows")
+ARRIVALS_STATE = ("load_date", "rows", "dated_rows", "late_rows", "max_lateness_days")
+
+
+def rebuild_from_state(spark: SparkSession, out: str, checkpoint: str, columns: tuple[str, ...], buckets: int = 64) -> None:
+    """Rewrite a keyed result table from its stream's saved aggregation state.
+
+    For recovery after damage to the table's files (for example a crash in
+    the middle of a partition overwrite); the first name in ``columns`` is
+    the key.
+    """
+    KeyedTable(spark, out, [columns[0]], buckets).replace(state_rows(spark, checkpoint, columns))
+
+
+def rebuild_customer_spend(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """Rewrite the customer spend table from the stream's saved state and return it."""
+    rebuild_from_state(spark, out, checkpoint, CUSTOMER_SPEND_STATE)
+    return read_customer_spend(spark, out)
+
+
 def read_customer_spend(spark: SparkSession, out: str) -> DataFrame:
     return KeyedTable(spark, out, ["customer_id"]).read().select(
         "customer_id", "units", F.coalesce("spend", F.lit(0)).alias("spend"), "last_loaded_at"

@@ -52,5 +52,29 @@ class KeyedTable:
             .parquet(self.path)
         )
 
+    def replace(self, rows: DataFrame) -> None:
+        """Rewrite the whole table from ``rows`` (one row per key)."""
+        rows.withColumn(BUCKET, self._bucket()).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(BUCKET)
+
+
+def state_rows(spark: SparkSession, checkpoint: str, columns: Sequence[str]) -> DataFrame:
+    """The keyed aggregation state of a streaming query, one row per key.
+
+    Reads the query's checkpoint with Spark's ``statestore`` data source and
+    names the key and aggregate fields ``columns`` in order.  The state holds
+    the absolute value of every aggregate, so it can rebuild a result table
+    whose files were damaged, e.g. by a crash inside a partition overwrite.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    fields = state.schema["key"].dataType.fields + state.schema["value"].dataType.fields
+    if len(fields) != len(columns):
+        raise ValueError(f"state has {len(fields)} fields, {len(columns)} names given")
+    # Aggregate fields can share a name (two sums), so rename them by position with a cast.
+    named = [f"`{name}`:{field.dataType.simpleString()}" for name, field in zip(columns, fields)]
+    keys = len(state.schema["key"].dataType.fields)
+    key_type = "struct<" + ",".join(named[:keys]) + ">"
+    value_type = "struct<" + ",".join(named[keys:]) + ">"
+    return state.select(F.col("key").cast(key_type).alias("k"), F.col("value").cast(value_type).alias("v")).select("k.*", "v.*")

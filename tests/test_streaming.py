@@ -133,3 +133,18 @@ def test_keyed_table_upsert_is_idempotent_on_replay(spark, tmp_path):
     table.upsert(second)
     table.upsert(second)
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 20), ("c", 3), ("d", 4)]
+
+
+def test_customer_spend_table_rebuilds_from_stream_state(spark, staged, tmp_path):
+    import shutil
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    J.start_customer_spend(spark, staged, out, ckpt).awaitTermination()
+    expected = J.read_customer_spend(spark, out)
+    expected_rows = sorted(map(tuple, expected.collect()))
+    # Damage the table the test made: drop one bucket folder, as a crash inside a commit could.
+    victim = sorted(p for p in os.listdir(out) if p.startswith("key_bucket="))[0]
+    shutil.rmtree(os.path.join(out, victim))
+    assert J.read_customer_spend(spark, out).count() < len(expected_rows)
+    rebuilt = J.rebuild_customer_spend(spark, out, ckpt)
+    assert sorted(map(tuple, rebuilt.collect())) == expected_rows
