@@ -83,3 +83,15 @@ def test_customer_lifetime_value_matches_pandas(spark, odd):
         r = got[cid]
         assert (r.tenure_months, r.active_months, r.spend) == (tenure, months.nunique(), spend)
         assert r.avg_monthly_spend == (Decimal(spend) / tenure).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_lifetime_value_matches_reference_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    df = jobs.customer_lifetime_value(spark, data_dir)
+    assert_schema(
+        df,
+        "customer_id string, first_month date, last_month date, tenure_months bigint, active_months bigint, "
+        "spend bigint, avg_monthly_spend decimal(12,2), projected_yearly_spend decimal(14,2)",
+    )
+    assert_matches_sql(df, data_dir, reference_sql("customer_lifetime_value"))
