@@ -37,6 +37,37 @@ def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int")))).drop("_copy", count_col)
 
 
+# Runs of identical rows are ordered as one row with a count and expanded again
+# afterwards in chunks of at most this many copies.
+COPY_CHUNK_ROWS = 100_000
+
+
+def _collapse(df: DataFrame) -> DataFrame:
+    """Identical rows as one row with their count in ``_n`` (combined map-side).
+
+    A run longer than ``COPY_CHUNK_ROWS`` becomes several rows, told apart by
+    ``_from`` (the number of the chunk's first copy in the run), each counting at
+    most ``COPY_CHUNK_ROWS`` copies.  Rows of one run are interchangeable, so
+    ordering code treats each chunk as a distinct row.
+    """
+    chunk = COPY_CHUNK_ROWS
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_total"))
+    chunks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_total"), F.lit(chunk).cast("long"))))
+    return chunks.select(*df.columns, "_from", F.least(F.lit(chunk).cast("long"), F.col("_total") - F.col("_from") + 1).alias("_n"))
+
+
+def _expand(df: DataFrame, key: str, day: str) -> DataFrame:
+    """Turn each chunk row into its ``_n`` copies, numbered 1.._n in ``_copy``.
+
+    Chunks are spread over a fixed number of partitions by ``(key, day,
+    _from)`` first (a shuffle of one row per chunk), so the copies of one
+    long run are written by many tasks.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartition(parts, key, day, "_from")
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+
+
 def _neighbours_split_by_day(df: DataFrame, key: str, day: str, tie: str, columns: list[str]) -> DataFrame:
     """Add ``next_<c>`` and ``past_<c>`` for each of ``columns`` and ``day``: the values of
     the following and preceding row of the same ``key`` in ``(day, tie)`` order.
@@ -44,34 +75,35 @@ def _neighbours_split_by_day(df: DataFrame, key: str, day: str, tie: str, column
     row's place within its day.
 
     Equivalent to ``lead``/``lag`` over ``Window.partitionBy(key).orderBy(day, tie)``
-    but no task ever holds all rows of one key: neighbours are found within
-    each ``(key, day)`` group, and the first and last row of every group are
-    linked to the adjacent days through a summary with one row per key and
-    day, whose size per key is bounded by the calendar.  The summary is joined
-    back on ``(key, day)``, the partitioning the rows already have, so only
-    the small summary moves again.  Rows equal in ``day`` and ``tie`` must be
-    interchangeable, and rows need a key and a day.
+    but no task ever holds all rows of one key or one key's day: identical
+    rows are first collapsed to one row with a count, neighbours are found
+    among the distinct rows of each ``(key, day)`` group, and the first and
+    last row of every group are linked to the adjacent days through a summary
+    with one row per key and day, whose size per key is bounded by the
+    calendar.  The summary is joined back on ``(key, day)``, the partitioning
+    the rows already have, so only the small summary moves again.  Copies of
+    a row see each other as neighbours.  Rows equal in ``day`` and ``tie``
+    must be interchangeable, and rows need a key and a day.
     """
-    # Stating the non-null keys up front keeps both uses of the shuffled rows identical,
-    # so Spark shuffles them once and reuses the exchange.
     df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
     in_day = Window.partitionBy(key, day).orderBy(tie)
     values = [*columns, day]
-    within = df.select(
+    within = _collapse(df).select(
         "*",
         *[F.lead(c).over(in_day).alias(f"_in_next_{c}") for c in columns],
         *[F.lag(c).over(in_day).alias(f"_in_past_{c}") for c in columns],
         F.lead(F.lit(True)).over(in_day).isNull().alias("_last_in_day"),
         F.lag(F.lit(True)).over(in_day).isNull().alias("_first_in_day"),
-        F.row_number().over(in_day).alias("seq_in_day"),
+        F.row_number().over(in_day).alias("_distinct_seq"),
+        F.coalesce(F.sum("_n").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_seq_before"),
     )
     # Only each day's first and last rows cross day boundaries: in (day, seq) order the
     # edge row before a day's first row is the previous day's last row, and the one
     # after a day's last row is the next day's first row.
     edges = within.where(F.col("_first_in_day") | F.col("_last_in_day")).select(
-        key, day, "seq_in_day", "_first_in_day", "_last_in_day", F.struct(*values).alias("_row")
+        key, day, "_distinct_seq", "_first_in_day", "_last_in_day", F.struct(*values).alias("_row")
     )
-    across = Window.partitionBy(key).orderBy(day, "seq_in_day")
+    across = Window.partitionBy(key).orderBy(day, "_distinct_seq")
     stitched = edges.select(
         key,
         day,
@@ -85,48 +117,66 @@ def _neighbours_split_by_day(df: DataFrame, key: str, day: str, tie: str, column
         F.min(f"first_{day}").alias(f"first_{day}"),
     )
     joined = within.join(linked, [key, day])
+    distinct = []
+    for c in columns:
+        distinct.append(F.when(F.col("_last_in_day"), F.col(f"_next_day_row.{c}")).otherwise(F.col(f"_in_next_{c}")).alias(f"_next_{c}"))
+        distinct.append(F.when(F.col("_first_in_day"), F.col(f"_past_day_row.{c}")).otherwise(F.col(f"_in_past_{c}")).alias(f"_past_{c}"))
+    distinct.append(F.when(F.col("_last_in_day"), F.col(f"_next_day_row.{day}")).otherwise(F.col(day)).alias(f"_next_{day}"))
+    distinct.append(F.when(F.col("_first_in_day"), F.col(f"_past_day_row.{day}")).otherwise(F.col(day)).alias(f"_past_{day}"))
+    copies = _expand(joined.select(*df.columns, "_from", "_n", "_seq_before", f"first_{day}", *distinct), key, day)
+    # The last copy of a run takes the run's next row, the first copy its past row;
+    # the copies in between neighbour each other.
+    last, first = F.col("_copy") == F.col("_n"), F.col("_copy") == 1
     out = []
     for c in columns:
-        out.append(F.when(F.col("_last_in_day"), F.col(f"_next_day_row.{c}")).otherwise(F.col(f"_in_next_{c}")).alias(f"next_{c}"))
-        out.append(F.when(F.col("_first_in_day"), F.col(f"_past_day_row.{c}")).otherwise(F.col(f"_in_past_{c}")).alias(f"past_{c}"))
-    out.append(F.when(F.col("_last_in_day"), F.col(f"_next_day_row.{day}")).otherwise(F.col(day)).alias(f"next_{day}"))
-    out.append(F.when(F.col("_first_in_day"), F.col(f"_past_day_row.{day}")).otherwise(F.col(day)).alias(f"past_{day}"))
-    return joined.select(*df.columns, *out, f"first_{day}", "seq_in_day")
+        out.append(F.when(last, F.col(f"_next_{c}")).otherwise(F.col(c)).alias(f"next_{c}"))
+        out.append(F.when(first, F.col(f"_past_{c}")).otherwise(F.col(c)).alias(f"past_{c}"))
+    out.append(F.when(last, F.col(f"_next_{day}")).otherwise(F.col(day)).alias(f"next_{day}"))
+    out.append(F.when(first, F.col(f"_past_{day}")).otherwise(F.col(day)).alias(f"past_{day}"))
+    seq = (F.col("_seq_before") + F.col("_copy")).cast("int").alias("seq_in_day")
+    return copies.select(*df.columns, *out, f"first_{day}", seq)
 
 
 def _number_split_by_day(df: DataFrame, key: str, day: str, order: list[Column], name: str) -> DataFrame:
-    """Number each key's rows 1, 2, ... by ``day`` then ``order``, without one task per key.
+    """Number each key's rows 1, 2, ... by ``day`` then ``order``, without one task per key or per key's day.
 
-    Rows are numbered within each ``(key, day)`` group; each group's offset is
-    the running total of earlier days' row counts, taken over a summary with
-    one row per key and day.  Rows need a key and a day.
+    Identical rows are collapsed to one row with a count.  Each distinct row's
+    offset within its ``(key, day)`` group is the running total of earlier
+    counts; each group's offset is the running total of earlier days' row
+    counts, taken over a summary with one row per key and day.  The copies
+    are then expanded in chunks.  Rows need a key and a day.
     """
     df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
-    in_day = Window.partitionBy(key, day).orderBy(*order)
-    within = df.withColumn("_rn", F.row_number().over(in_day))
-    sizes = within.groupBy(key, day).agg(F.count(F.lit(1)).alias("_n"))
+    in_day = Window.partitionBy(key, day).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = _collapse(df).withColumn("_before_in_day", F.coalesce(F.sum("_n").over(in_day), F.lit(0)))
+    sizes = within.groupBy(key, day).agg(F.sum("_n").alias("_day_rows"))
     before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(key, day, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = within.join(offsets, [key, day])
-    return numbered.select(*df.columns, (F.col("_offset") + F.col("_rn")).cast("long").alias(name))
+    offsets = sizes.select(key, day, F.coalesce(F.sum("_day_rows").over(before), F.lit(0)).alias("_offset"))
+    copies = _expand(within.join(offsets, [key, day]), key, day)
+    number = F.col("_offset") + F.col("_before_in_day") + F.col("_copy")
+    return copies.select(*df.columns, number.cast("long").alias(name))
 
 
 def _count_before_split_by_day(df: DataFrame, key: str, day: str, order: list[Column], flag: Column, name: str) -> DataFrame:
     """Add ``name``: how many earlier rows of the same key (by ``day`` then ``order``) satisfy ``flag``.
 
-    Counted within each ``(key, day)`` group, plus a running total over a
-    summary with one row per key and day, so no task holds all rows of a key.
-    Rows need a key and a day.
+    Identical rows are collapsed to one row with a count; hits are counted
+    among earlier distinct rows of each ``(key, day)`` group (weighted by
+    their counts), plus a running total over a summary with one row per key
+    and day, plus the earlier copies of the row itself.  No task holds all
+    rows of a key or of a key's day.  Rows need a key and a day.
     """
     df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
     in_day = Window.partitionBy(key, day).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     hit = F.when(flag, F.lit(1)).otherwise(F.lit(0))
-    within = df.withColumns({"_hit": hit}).withColumn("_in_day", F.coalesce(F.sum("_hit").over(in_day), F.lit(0)))
-    per_day = within.groupBy(key, day).agg(F.sum("_hit").alias("_day_hits"))
+    counted = _collapse(df).withColumn("_hit", hit).withColumn("_hits", F.col("_hit") * F.col("_n"))
+    within = counted.withColumn("_in_day", F.coalesce(F.sum("_hits").over(in_day), F.lit(0)))
+    per_day = within.groupBy(key, day).agg(F.sum("_hits").alias("_day_hits"))
     earlier = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_day.select(key, day, F.coalesce(F.sum("_day_hits").over(earlier), F.lit(0)).alias("_offset"))
-    joined = within.join(offsets, [key, day])
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_in_day")).cast("long").alias(name))
+    copies = _expand(within.join(offsets, [key, day]), key, day)
+    count = F.col("_offset") + F.col("_in_day") + F.col("_hit") * (F.col("_copy") - 1)
+    return copies.select(*df.columns, count.cast("long").alias(name))
 
 
 # Keys with more rows than this are treated as hot and ordered by day-split plans.

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from patronage.operators import relational
 from patronage.operators.relational import count_before, in_force, number_within_key, repeat_rows, with_neighbours
 
 
@@ -72,3 +73,28 @@ def test_repeat_rows_and_in_force(spark):
     )
     held = spans.where(in_force(F.col("s"), F.col("e"), F.lit(dt.date(2020, 1, 5)))).count()
     assert held == 1
+
+
+def test_long_runs_of_identical_rows_are_expanded_in_chunks(spark, monkeypatch):
+    # Made-up rows: one key's day holds a long run of identical rows, longer than a chunk.
+    monkeypatch.setattr(relational, "COPY_CHUNK_ROWS", 7)
+    day = dt.date(2020, 1, 2)
+    rows = [(1, day, 1, "v1")] * 40 + [(1, day, 2, "v2")] * 9 + [(1, dt.date(2020, 1, 1), 0, "v0"), (2, day, 1, "v1")]
+    df = spark.createDataFrame(rows, "k bigint, day date, tie bigint, v string")
+    w = Window.partitionBy("k").orderBy("day", "tie")
+    expected = df.select(
+        "k", "day", "tie", "v",
+        F.lead("v").over(w).alias("next_v"), F.lag("v").over(w).alias("past_v"),
+        F.row_number().over(w).cast("long").alias("n"),
+        F.coalesce(F.sum((F.col("tie") == 1).cast("long")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("c"),
+    )
+    # Copies of a row are interchangeable, so each helper is compared on its own.
+    same = lambda got, cols: got.select(*cols).exceptAll(expected.select(*cols)).count() == 0 and expected.select(
+        *cols
+    ).exceptAll(got.select(*cols)).count() == 0
+    base = ["k", "day", "tie", "v"]
+    assert same(with_neighbours(df, "k", "day", "tie", ["v"], hot_threshold=None), [*base, "next_v", "past_v"])
+    assert same(number_within_key(df, "k", "day", [F.col("tie")], "n", hot_threshold=None), [*base, "n"])
+    assert same(count_before(df, "k", "day", [F.col("tie")], F.col("tie") == 1, "c", hot_threshold=None), [*base, "c"])
+    seqs = [r.seq_in_day for r in with_neighbours(df, "k", "day", "tie", ["v"], hot_threshold=None).where("k = 1 and tie > 0").collect()]
+    assert sorted(seqs) == list(range(1, 50))
