@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.expressions import in_year, month_index, money, month_start
 from patronage.operators.relational import number_within_key, small_dimension
-from patronage.operators.subscriptions import BASIC_MONTHLY, HISTORY_COLUMNS, PRO_ANNUAL, PRO_MONTHLY, REPORT_YEAR
+from patronage.operators.subscriptions import BASIC_MONTHLY, CHURN, HISTORY_COLUMNS, PRO_ANNUAL, PRO_MONTHLY, REPORT_YEAR
 
 # Months between payments of each paid plan.
 BILLING_STEPS: Mapping[str, int] = {BASIC_MONTHLY: 1, PRO_MONTHLY: 1, PRO_ANNUAL: 12}
@@ -212,3 +212,34 @@ def revenue_by_plan_month(payments: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("paying_customers"),
         F.sum("amount").cast("decimal(20,2)").alias("amount"),
     )
+
+
+def reactivation_revenue(history: DataFrame, payments: DataFrame, churn_plan: str = CHURN) -> DataFrame:
+    """Payments and revenue from customers who came back after churning, against the rest.
+
+    Each paying customer falls in one segment: ``reactivated`` (some event
+    directly follows a churn event and is not itself a churn), ``churned``
+    (churned and never came back) or ``never churned``.  Per segment the
+    report gives paying customers, payments, revenue and, for reactivated
+    customers, the revenue paid on or after their first return.  Customer
+    status is one map-side combined aggregate over the plan history; the
+    payments join it on ``customer_id``.
+    """
+    returned = (F.col("past_plan") == churn_plan) & (F.col("plan_name") != churn_plan)
+    status = history.groupBy("customer_id").agg(
+        F.max((F.col("plan_name") == churn_plan).cast("int")).alias("_churned"),
+        F.min(F.when(returned, F.col("start_date"))).alias("_first_return"),
+    )
+    segment = (
+        F.when(F.col("_first_return").isNotNull(), F.lit("reactivated"))
+        .when(F.col("_churned") == 1, F.lit("churned"))
+        .otherwise(F.lit("never churned"))
+    )
+    after_return = F.when(F.col("payment_date") >= F.col("_first_return"), F.col("amount")).otherwise(F.lit(0))
+    joined = payments.select("customer_id", "payment_date", "amount").join(status, "customer_id", "left")
+    return joined.groupBy(segment.alias("segment")).agg(
+        F.count_distinct("customer_id").alias("paying_customers"),
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("amount").cast("decimal(20,2)").alias("amount"),
+        F.sum(after_return).cast("decimal(20,2)").alias("amount_after_return"),
+    )

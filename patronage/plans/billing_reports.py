@@ -46,6 +46,12 @@ def revenue_by_plan_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.revenue_by_plan_month(payment_schedule(spark, data_dir))
 
 
+def reactivation_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report-year revenue split by whether customers came back after churning."""
+    history, plans = _history_and_plans(spark, data_dir)
+    return B.reactivation_revenue(history, B.payment_schedule(history, plans, REPORT_YEAR))
+
+
 def upgrade_credit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.upgrade_credit_totals(opening_charges(spark, data_dir))
 

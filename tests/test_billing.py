@@ -31,3 +31,34 @@ def test_revenue_by_plan_month_matches_reference_sql(spark, odd):
     df = jobs.revenue_by_plan_month(spark, odd)
     assert_schema(df, "month date, plan_name string, payments bigint, paying_customers bigint, amount decimal(20,2)")
     assert_matches_sql(df, odd, reference_sql("revenue_by_plan_month"))
+
+
+def test_reactivation_revenue_matches_a_loop_over_customers(spark, odd):
+    from decimal import Decimal
+
+    from patronage.operators import billing as B
+    from patronage.operators.subscriptions import REPORT_YEAR
+
+    history, plans = jobs._history_and_plans(spark, odd)
+    payments = B.payment_schedule(history, plans, REPORT_YEAR)
+    got = {r.segment: r for r in jobs.reactivation_revenue(spark, odd).collect()}
+    churned, first_return = set(), {}
+    for r in history.collect():
+        if r.plan_name == "churn":
+            churned.add(r.customer_id)
+        elif r.past_plan == "churn":
+            first_return[r.customer_id] = min(r.start_date, first_return.get(r.customer_id, r.start_date))
+    expected = {}
+    for p in payments.collect():
+        c = p.customer_id
+        seg = "reactivated" if c in first_return else "churned" if c in churned else "never churned"
+        e = expected.setdefault(seg, [set(), 0, Decimal(0), Decimal(0)])
+        e[0].add(c)
+        e[1] += 1
+        e[2] += p.amount
+        if c in first_return and p.payment_date >= first_return[c]:
+            e[3] += p.amount
+    assert set(got) == set(expected)
+    for seg, (customers, count, amount, after) in expected.items():
+        row = got[seg]
+        assert (row.paying_customers, row.payments, row.amount, row.amount_after_return) == (len(customers), count, amount, after)
