@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.common import whole_text
-from patronage.llm.word_encoding import WordEncoder, gathered
+from patronage.llm.word_encoding import WordEncoder, gathered, pieces
 
 SPACE = "▁"
 #: Types of pieces in the model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
-BATCH_ROWS = 5000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -159,8 +158,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, BATCH_ROWS):
-                part = batch.slice(at, BATCH_ROWS)
+            for part in pieces(batch):
                 ids, lengths = own.encode(part["text"])
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(ids.astype(np.int32)))
                 restored = pc.equal(pa.array(own.decode(ids, lengths), part["text"].type), part["text"])

@@ -28,12 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.common import stored, whole_text
-from patronage.llm.word_encoding import WordEncoder
+from patronage.llm.word_encoding import WordEncoder, pieces
 
 MAGIC = b"PLANES01"
 BLOCK_IDS = 1 << 16
-#: Documents that are encoded at a time.
-BATCH_ROWS = 5000
 #: Space before white space or at the end: such a space doesn't start a word of byte-level BPE.
 IRREGULAR = r" ([\s\x0b\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
 
@@ -152,8 +150,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id
                 path = f"{folder}/{uuid.uuid4().hex}.planes"
                 sink, first, n_docs = store.open_output_stream(path), (batch["doc_id"][0].as_py(), batch["hash"][0].as_py()), 0
                 writer = Writer(sink, bits)
-            for at in range(0, batch.num_rows, BATCH_ROWS):
-                part = batch.slice(at, BATCH_ROWS)
+            for part in pieces(batch):
                 ids, lengths = encoder(part["text"])
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
                 nulls = part["doc_id"].is_null().to_numpy(zero_copy_only=False)

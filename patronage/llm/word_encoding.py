@@ -7,7 +7,7 @@ them up is several times faster than encoding running text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,16 @@ def gathered(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return flat[shift + np.arange(len(shift))]
 
 
+def pieces(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts take about ``max_bytes``, or one row where a text is longer."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + max_bytes, "right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 class WordEncoder:
     """Encodes texts with ``encode`` (texts to lists of ids), remembering about ``max_words`` words.
 
@@ -35,7 +45,7 @@ class WordEncoder:
     texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], irregular: str, max_words: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], irregular: str, max_words: int = 1_200_000):
         self.encode, self.irregular, self.max_words = encode, irregular, max_words
         self.line_end = encode(["a\n"])[0][-1]
         self._forget()
