@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patronage.llm import mixing, sentence_pieces, token_files
+from patronage.llm import mixing, sentence_pieces, token_files, toxicity, vector_search
 from patronage.llm.common import table
 from patronage.session import output_root
 
@@ -17,6 +18,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def held_out() -> Column:
+    """Whether a document belongs to the fifth whose labels are kept for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> dict[int, float]:
+    """The toxicity model of a dataset, learned from the labels that aren't held out."""
+    return toxicity.train(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out()))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model of the labelled ones."""
+    scored = table(spark, data_dir, "documents").select("doc_id", held_out().alias("held_out"), toxicity.toxicity(toxicity_model(spark, data_dir)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, by inner product, of every hundredth vector."""
+    return vector_search.top_inner_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources at weights 3, 1, 2 takes from each document."""
     return mixing.mixed_sizes(table(spark, data_dir, "documents"))
