@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import mixing, sentence_pieces, token_files, toxicity, vector_search
+from patronage.llm import line_duplicates, mixing, near_duplicates, sentence_pieces, token_files, toxicity, vector_search
 from patronage.llm.common import table
 from patronage.session import output_root
 
@@ -23,14 +23,16 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> dict[int, float]:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
     """The toxicity model of a dataset, learned from the labels that aren't held out."""
-    return toxicity.train(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out()))
+    return toxicity.train(docs, labels.where(~held_out()))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model of the labelled ones."""
-    scored = table(spark, data_dir, "documents").select("doc_id", held_out().alias("held_out"), toxicity.toxicity(toxicity_model(spark, data_dir)).alias("score"))
+    docs = table(spark, data_dir, "documents")
+    model = toxicity_model(docs, table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -54,3 +56,13 @@ def token_planes(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
     return sentence_pieces.encode(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and its text's links to other texts."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, and how many those are."""
+    return line_duplicates.without_repeated_lines(table(spark, data_dir, "documents")).select("doc_id", "n_removed", "text")
