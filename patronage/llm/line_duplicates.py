@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from patronage.llm.common import stored, whole_text
-from patronage.llm.groups import components, links, shared_buckets
+from patronage.llm.groups import components, links, sharing
 from patronage.llm.shingles import HASH_BITS, HASH_MASK, character_shingles, jaccard
 from patronage.llm.word_encoding import pieces
 
@@ -62,11 +62,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             for part in pieces(batch, "line", _PIECE):
                 rows, hashes = band_hashes(character_shingles(part["line"]))
                 own = np.repeat(part["node"].to_numpy()[rows], BANDS)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.ravel()), pa.array(own)], ["bucket", "node"])
+                band = np.tile(np.arange(BANDS, dtype=np.int32), len(rows))
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(band), pa.array(hashes.ravel())], ["node", "band", "hash"])
 
-    buckets = stored(shared_buckets(_lines(docs).select("node", "line").mapInArrow(bands, "bucket long, node long")), "line-buckets")
+    signatures = stored(_lines(docs).select("node", "line").mapInArrow(bands, "node long, band int, hash long"), "line-bands")
+    shared = sharing(signatures)
     # One line stands for all equal ones.
-    candidates = lines.join(buckets.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "at")).alias("first"))
+    candidates = lines.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "at")).alias("first"))
     wanted = candidates.groupBy("first.doc_id", "first.text_hash").agg(F.collect_list("first.at").alias("wanted")).alias("w")
     d = docs.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text")).alias("d")
     found = d.join(wanted, F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash")))
@@ -82,7 +84,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         sides = (texts.select(F.col("node").alias(s), F.col("line").alias(f"line_{s}")) for s in "ab")
         return pairs.join(next(sides), "a").join(next(sides), "b").mapInArrow(similar, "a long, b long").distinct()
 
-    groups = components(links(buckets, check))
+    groups = components(links(shared, signatures, BANDS, check))
     grouped = lines.join(groups, "node", "left").select("doc_id", "text_hash", "at", F.coalesce("component", "node").alias("group"))
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), "text_hash", "at")
     firsts = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("group", "first")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.common import stored, whole_text
-from patronage.llm.groups import components, links, shared_buckets
+from patronage.llm.groups import components, links, sharing
 from patronage.llm.shingles import HASH_BITS, HASH_MASK, jaccard, word_shingles
 from patronage.llm.word_encoding import pieces
 
@@ -125,11 +125,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 if len(keys):
                     rows, hashes = band_hashes(keys, weights, part.num_rows)
                     own = np.repeat(part["node"].to_numpy()[rows], BANDS)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes.ravel()), pa.array(own)], ["bucket", "node"])
+                    band = np.tile(np.arange(BANDS, dtype=np.int32), len(rows))
+                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(band), pa.array(hashes.ravel())], ["node", "band", "hash"])
 
-    buckets = stored(shared_buckets(texts.select("node", "text").mapInArrow(bands, "bucket long, node long")), "buckets")
+    signatures = stored(texts.select("node", "text").mapInArrow(bands, "node long, band int, hash long"), "text-bands")
+    shared = sharing(signatures)
     # One document stands for all with the same text.
-    candidates = nodes.join(buckets.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    candidates = nodes.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     t, c = texts.alias("t"), candidates.alias("c")
     compared = stored(t.join(c, F.col("t.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("t.node") == F.col("c.node"))).select("t.node", "text"), "candidates")
 
@@ -143,7 +145,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         sides = (compared.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
         return pairs.join(next(sides), "a").join(next(sides), "b").mapInArrow(similar, "a long, b long").distinct()
 
-    found = stored(links(buckets, check), "text-links")
+    found = stored(links(shared, signatures, BANDS, check), "text-links")
     degrees = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     groups = components(found).join(degrees, "node")
     return nodes.join(groups, "node", "left").select("doc_id", "node", F.coalesce("component", "node").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import line_duplicates, mixing, near_duplicates, sentence_pieces, token_files, toxicity, vector_search
+from patronage.llm import line_duplicates, mixing, near_duplicates, quality, secrets, sentence_pieces, token_files, toxicity, vector_search
 from patronage.llm.common import table
 from patronage.session import output_root
 
@@ -66,3 +66,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has, and how many those are."""
     return line_duplicates.without_repeated_lines(table(spark, data_dir, "documents")).select("doc_id", "n_removed", "text")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every document, and whether others have them too."""
+    return secrets.secrets(table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it reads like those labelled good."""
+    return quality.judge(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where("quality = 1"))
