@@ -65,7 +65,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 band = np.tile(np.arange(BANDS, dtype=np.int32), len(rows))
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(band), pa.array(hashes.ravel())], ["node", "band", "hash"])
 
-    signatures = stored(_lines(docs).select("node", "line").mapInArrow(bands, "node long, band int, hash long"), "line-bands")
+    signatures = stored(_lines(docs).select("node", "line").mapInArrow(bands, "node long, band int, hash long").distinct(), "line-bands")
     shared = sharing(signatures)
     # One line stands for all equal ones.
     candidates = lines.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "at")).alias("first"))

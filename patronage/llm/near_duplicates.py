@@ -128,7 +128,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                     band = np.tile(np.arange(BANDS, dtype=np.int32), len(rows))
                     yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(band), pa.array(hashes.ravel())], ["node", "band", "hash"])
 
-    signatures = stored(texts.select("node", "text").mapInArrow(bands, "node long, band int, hash long"), "text-bands")
+    signatures = stored(texts.select("node", "text").mapInArrow(bands, "node long, band int, hash long").distinct(), "text-bands")
     shared = sharing(signatures)
     # One document stands for all with the same text.
     candidates = nodes.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import line_duplicates, mixing, near_duplicates, quality, secrets, sentence_pieces, token_files, toxicity, vector_search
+from patronage.llm import line_duplicates, mixing, near_duplicates, quality, repeated_passages, secrets, sentence_pieces, token_files, toxicity, vector_search
 from patronage.llm.common import table
 from patronage.session import output_root
 
@@ -76,3 +76,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document, and whether it reads like those labelled good."""
     return quality.judge(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where("quality = 1"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that the corpus has twice."""
+    return repeated_passages.without_repeats(table(spark, data_dir, "documents")).drop("kept")
