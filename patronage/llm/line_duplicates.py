@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 
 from patronage.llm.common import stored, whole_text
 from patronage.llm.groups import components, links, sharing
-from patronage.llm.shingles import HASH_BITS, HASH_MASK, character_shingles, jaccard
+from patronage.llm.shingles import character_runs, character_shingles, jaccard
 from patronage.llm.word_encoding import pieces
 
 #: Two lines with similarity 0.8 share one of the bands with a chance of 0.997.
@@ -27,10 +27,10 @@ MIN_CHARS = 30
 _PIECE = 1 << 19
 
 
-def band_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that have shingles, and for each of them one hash a band."""
-    present, first = np.unique(keys >> HASH_BITS, return_index=True)
-    x = (keys & HASH_MASK).astype(np.uint64)
+def band_hashes(shingles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that have shingles, and for each of them one hash a band; ``rows`` is ascending."""
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    present, x = rows[first], shingles.astype(np.uint64)
     x = (x ^ (x >> np.uint64(21))).astype(np.uint32)
     factors = np.random.default_rng(12).integers(1 << 30, 1 << 32, BANDS * BAND_ROWS, np.uint32) | np.uint32(1)
     out = np.zeros((len(present), BANDS), np.uint64)
@@ -60,7 +60,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "line", _PIECE):
-                rows, hashes = band_hashes(character_shingles(part["line"]))
+                rows, hashes = band_hashes(*character_runs(part["line"]))
                 own = np.repeat(part["node"].to_numpy()[rows], BANDS)
                 band = np.tile(np.arange(BANDS, dtype=np.int32), len(rows))
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(band), pa.array(hashes.ravel())], ["node", "band", "hash"])

@@ -41,10 +41,15 @@ def word_shingles(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarra
     return np.unique(rows << HASH_BITS | found, return_counts=True)
 
 
+def character_runs(texts: pa.Array, size: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of each shingle of characters, as often as the text has it."""
+    joined = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    return _runs(joined + np.uint64(1), pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64), size)
+
+
 def character_shingles(texts: pa.Array, size: int = 7) -> np.ndarray:
     """Distinct shingles of characters, as row << HASH_BITS | hash in order."""
-    joined = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    found, rows = _runs(joined + np.uint64(1), pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64), size)
+    found, rows = character_runs(texts, size)
     return np.unique(rows << HASH_BITS | found)
 
 
