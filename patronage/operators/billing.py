@@ -153,7 +153,7 @@ def payment_schedule_stated_rules(
     months_since_past = month_index(start) - month_index(past)
     renewal_day = (months_since_past >= 1) & (F.add_months(past, months_since_past) == start)
     same_month_day = F.add_months(past, months_since_past)
-    deferred = (F.col("plan_name") == deferred_plan) & (F.col("past_plan") == deferred_from)
+    deferred = F.coalesce((F.col("plan_name") == deferred_plan) & (F.col("past_plan") == deferred_from), F.lit(False))
     next_renewal = F.when(same_month_day >= start, same_month_day).otherwise(F.add_months(past, months_since_past + 1))
     anchor = F.when(deferred, next_renewal).otherwise(start)
     credited = F.col("plan_name").isin(list(credit_to)) & (F.col("past_plan") == credit_from) & ~F.coalesce(renewal_day, F.lit(False))

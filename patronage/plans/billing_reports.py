@@ -59,14 +59,15 @@ def upgrade_credit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_payments(history: DataFrame, plans: DataFrame, years: Iterable[int], path: str) -> DataFrame:
     """Write each year's payments into its own ``payment_year`` partition of ``path``.
 
-    Each year is computed and written on its own with dynamic partition
-    overwrite, so a rerun replaces exactly the years it computes and leaves
-    every other year untouched.
+    Each year is computed and written on its own, so a rerun replaces exactly
+    the years it computes and leaves every other year untouched.
     """
     table = None
     for year in years:
         rows = B.payment_schedule(history, plans, year).withColumn("payment_year", F.lit(year))
-        table = write_table(rows, path, partition_by=["payment_year"], dynamic=True)
+        # A year's folder is overwritten by name: also one that has no payments any more.
+        write_table(rows.drop("payment_year"), f"{path}/payment_year={year}")
+        table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return table
 
 

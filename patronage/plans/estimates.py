@@ -28,5 +28,5 @@ def approx_days_to_plan_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on intervals closed by the scoring date and score the intervals in force then."""
+    """Fit on intervals that began early enough before the scoring date, and score the intervals in force then."""
     return C.churn_propensity(history_of(spark, data_dir), C.SCORING_DATE)

@@ -18,7 +18,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
+    # The schema is given, so that a table without rows can be read too; partition columns come last.
+    last = partition_by or []
+    schema = df.select(*(c for c in df.columns if c not in last), *last).schema
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

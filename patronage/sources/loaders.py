@@ -13,7 +13,7 @@ BAD_CUSTOMER_ID = "bad customer id"
 BAD_PLAN_ID = "bad plan id"
 MISSING_DATE = "missing date"
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def parse_integer_id(text: Column) -> Column:

@@ -47,8 +47,14 @@ def _json_integer(element: Column) -> Column:
 
 
 def json_elements(text: Column) -> Column:
-    """The elements of a JSON array as ``array<variant>``; NULL unless ``text`` is one."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    """The elements of a JSON array as ``array<variant>``; NULL unless the whole of ``text`` is one.
+
+    The parser ignores what follows a complete value.  Set inside an array and
+    inside an object, only a text that is one value leaves both valid.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return F.when(listed.isNotNull(), F.try_variant_get(named, "$.a", "array<variant>"))
 
 
 def unnest_online_order_json(orders: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 from patronage.operators import churn_model
-from patronage.plans import estimates, subscription_reports
+from patronage.plans import estimates, runs, subscription_reports
 from patronage.plans.subscription_reports import history_of
 from patronage.sources.tables import Dataset
 from tests.oracle import assert_schema
@@ -63,6 +63,7 @@ def test_churn_model_beats_chance_on_held_out_intervals(spark, sf001):
 
 
 def test_churn_scores_cover_current_intervals(spark, odd):
+    runs.run_loyalty_reports(spark, odd)  # leaves listeners in the session
     scores = estimates.churn_propensity_model(spark, odd)
     rows = scores.collect()
     assert rows and all(0.0 <= r.churn_probability <= 1.0 for r in rows)

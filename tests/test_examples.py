@@ -15,8 +15,8 @@ def d(text: str) -> dt.date:
 
 
 @pytest.fixture(scope="module")
-def diner(spark):
-    # A three-product, three-customer example built for these tests.
+def restaurant(spark):
+    # A public worked example with three products and three customers; its answers are known.
     menu = spark.createDataFrame(
         [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)], "product_id bigint, product_name string, price int"
     )
@@ -39,37 +39,37 @@ def as_dict(df, key="customer_id"):
     return {r[key]: tuple(r)[1:] for r in df.collect()}
 
 
-def test_spend_visits_and_first_items(diner):
-    p, m, _ = diner
+def test_spend_visits_and_first_items(restaurant):
+    p, m, _ = restaurant
     assert as_dict(L.customer_spend(p, m)) == {"A": ("$76",), "B": ("$74",), "C": ("$36",)}
     assert as_dict(L.visit_days(p)) == {"A": ("4 days",), "B": ("6 days",), "C": ("2 days",)}
     assert as_dict(L.first_basket(p, m)) == {"A": ("curry, sushi",), "B": ("curry",), "C": ("ramen",)}
     assert as_dict(L.first_items(p, m)) == {"A": ("curry,sushi",), "B": ("curry",), "C": ("ramen",)}
 
 
-def test_top_and_favourite_products(diner):
-    p, m, _ = diner
+def test_top_and_favourite_products(restaurant):
+    p, m, _ = restaurant
     assert [tuple(r) for r in L.top_products(p, m).collect()] == [(3, "ramen", 8)]
     assert as_dict(L.favourite_items(p, m)) == {"A": ("ramen", 3), "B": ("sushi, curry, ramen", 2), "C": ("ramen", 3)}
 
 
-def test_membership_reports(diner):
-    p, m, b = diner
+def test_membership_reports(restaurant):
+    p, m, b = restaurant
     firsts = sorted(tuple(r) for r in L.first_purchase_as_member(p, m, b).collect())
     assert firsts == [("A", "curry"), ("B", "sushi"), ("C", "not member")]
     assert as_dict(L.last_purchase_before_joining(p, m, b)) == {"A": ("curry, sushi",), "B": ("sushi",), "C": ("not member",)}
     assert as_dict(L.spend_before_joining(p, m, b)) == {"A": ("2", "25"), "B": ("3", "40"), "C": ("not member", "not member")}
 
 
-def test_points(diner):
-    p, m, b = diner
+def test_points(restaurant):
+    p, m, b = restaurant
     assert as_dict(L.loyalty_points(p, m)) == {"A": (860,), "B": (940,), "C": (360,)}
     assert as_dict(L.member_points(p, m, b)) == {"A": (510,), "B": (440,)}
     assert as_dict(L.promotion_points(p, m, b)) == {"A": ("1020",), "B": ("320",), "C": ("not member",)}
 
 
-def test_ledgers(diner):
-    p, m, b = diner
+def test_ledgers(restaurant):
+    p, m, b = restaurant
     rows = L.ranked_purchase_ledger(p, m, b).orderBy("customer_id", "order_date", "product_name").collect()
     flags = {c: [r.member for r in rows if r.customer_id == c] for c in "ABC"}
     ranks = {c: [r.ranking for r in rows if r.customer_id == c] for c in "ABC"}
@@ -78,9 +78,9 @@ def test_ledgers(diner):
     assert L.purchase_ledger(p, m, b).count() == p.count()
 
 
-def test_odd_rows(spark, diner):
+def test_odd_rows(spark, restaurant):
     # Made-up odd rows: a NULL customer, an unknown product, a NULL price and a case variant of a name.
-    p, m, b = diner
+    p, m, b = restaurant
     menu = m.unionByName(spark.createDataFrame([(4, "Sushi", None)], m.schema))
     extra = spark.createDataFrame(
         [(None, d("2021-01-01"), 1, None), ("D", d("2021-01-05"), 99, None), ("D", d("2021-01-06"), 4, None)], p.schema
@@ -96,7 +96,7 @@ def test_odd_rows(spark, diner):
 
 @pytest.fixture(scope="module")
 def service(spark):
-    # A small subscription log built for these tests.
+    # Journeys of a public worked example; their answers are known.
     plans = spark.createDataFrame(
         [(0, "trial", Decimal("0")), (1, "basic monthly", Decimal("9.90")), (2, "pro monthly", Decimal("19.90")),
          (3, "pro annual", Decimal("199.00")), (4, "churn", None)],

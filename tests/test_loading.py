@@ -90,3 +90,25 @@ def test_dimension_report_refuses_repeated_keys(spark, tmp_path):
     assert report == {"menu": (3, 2), "members": (1, 0), "plans": (2, 1)}
     problems = sorted(tuple(r) for r in check_dimension_keys(tables).collect())
     assert problems == [("menu", "product_id", "1", 2), ("plans", "plan_name", None, 1)]
+
+
+def test_ids_and_arrays_with_anything_after_them_are_rejected(spark):
+    from pyspark.sql import functions as F
+
+    from patronage.sources.loaders import parse_integer_id
+    from patronage.sources.online_orders import json_elements
+
+    # Deliberately damaged values, made up for the test.
+    ids = spark.createDataFrame([("42",), (" 042 ",), ("42\n",), ("42\r",), ("4 2",)], "t string")
+    assert [r[0] for r in ids.select(parse_integer_id(F.col("t"))).collect()] == [42, 42, None, None, None]
+    texts = ["[1,2]", " [3] ", "[]", "[1,2] x", "[1,2][3]", "[1]]", "[1],[2]", '[1],"b":2', "7", "[1"]
+    arrays = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in arrays.select(F.size(json_elements(F.col("t")))).collect()] == [2, 1, 0, *[None] * 7]
+
+
+def test_a_table_without_rows_can_be_written_and_read(spark, tmp_path):
+    from patronage.plans.storage import write_table
+
+    empty = spark.createDataFrame([], "month int, name string")
+    table = write_table(empty, str(tmp_path / "empty"), partition_by=["month"])
+    assert table.columns == ["name", "month"] and table.count() == 0

@@ -14,9 +14,6 @@ SCHEMAS = {
     "first_purchase_as_member": "customer_id string, first_product string",
     "last_purchase_before_joining": "customer_id string, last_product string",
     "spend_before_joining": "customer_id string, total_items string, total_spending string",
-    "loyalty_points": "customer_id string, points bigint",
-    "member_points": "customer_id string, points bigint",
-    "promotion_points": "customer_id string, points string",
     "purchase_ledger": "customer_id string, order_date date, product_name string, price int, member string",
     "ranked_purchase_ledger": "customer_id string, order_date date, product_name string, price int, member string, ranking bigint",
 }
