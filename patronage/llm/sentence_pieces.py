@@ -107,7 +107,7 @@ class Codec:
         self.model, self.reference = Model(data), SentencePieceProcessor(model_proto=data)
         self.backend = self.model.tokenizer()
         self.differing = 0
-        self.words = WordEncoder(self._verified, "  | $|\n$") if self.model.by_word else None
+        self.words = WordEncoder(self._verified, "  | $|\n$", max_words=400_000) if self.model.by_word else None
         table = self.model.piece_bytes()
         self.lengths = np.fromiter(map(len, table), np.int64, len(table))
         self.starts, self.flat = np.cumsum(self.lengths) - self.lengths, np.frombuffer(b"".join(table), np.uint8)
