@@ -24,7 +24,8 @@ from patronage.llm.word_encoding import pieces
 BANDS, BAND_ROWS = 8, 3
 #: Shorter lines are left alone.
 MIN_CHARS = 30
-_PIECE = 1 << 19
+#: Bytes of text worked on at a time: few enough for their arrays to stay in the cache.
+_PIECE = 1 << 15
 
 
 def band_hashes(shingles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

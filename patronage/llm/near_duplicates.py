@@ -12,6 +12,7 @@ and each change is rare, and a few changes must not outweigh all the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ BANDS, BAND_ROWS = 16, 4
 FREQUENCY_BITS = 18
 #: Part of a shingle's weight that depends on its rarity when two texts are compared.
 CHECKED_RARITY = 0.2
-_PIECE = 1 << 20
+#: Bytes of text worked on at a time.
+_PIECE = 1 << 18
 
 
 def document_frequencies(texts: DataFrame) -> np.ndarray:
@@ -66,6 +68,7 @@ class Weights:
         return keys, counts * self.idf[(keys & HASH_MASK) >> (HASH_BITS - FREQUENCY_BITS)]
 
 
+@lru_cache(maxsize=1)
 def _random_tables() -> tuple[np.ndarray, np.ndarray]:
     """Quantiles of Gamma(2, 1), and their logarithms, by the mean of each of 65,536 equal shares."""
     x = np.linspace(1e-4, 30, 1 << 20)

@@ -4,9 +4,10 @@ Every string of ``length`` bytes has a sample: its least rolling hash of a
 short string.  Equal strings have equal samples, so only stretches of text
 around equal samples can hold repeats, and only those meet.  A stretch that
 comes up again as a whole is repeated for certain.  The others are compared by
-their suffixes: these are sorted with a merge sort that compares two suffixes
-by the length they share, found by binary search on polynomial prefix hashes,
-and neighbours that share ``length`` bytes are repeats.
+their suffixes, those around very common samples in parts by where the sample
+stands in the string.  Suffixes are sorted with a merge sort that compares two suffixes
+by the length they share, found by binary search on polynomial prefix hashes;
+neighbours that share ``length`` bytes are repeats.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ SAMPLE = 32
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTES = np.random.default_rng(13).integers(1, 1 << 63, 256, np.uint64)
 _PIECE = 1 << 20
+#: Different stretches with one sample that are compared in one part.
+PART_STRETCHES = 512
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,15 +98,16 @@ def sorted_suffixes(text: Prefixes, starts: np.ndarray, groups: np.ndarray, leng
     return order
 
 
-def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Cut the starts of all strings of ``length`` bytes into runs with the same sample.
 
-    Returns first start, number of starts, sample and hash of each stretch: the
-    bytes from its first start to the end of its last string.
+    Returns first start, number of starts, sample, hash and lead of each
+    stretch: the hash is of the bytes from its first start to the end of its
+    last string, the lead is how far after the first start the sample stands.
     """
     n = len(text) - length + 1
     if n < 1:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),)
     prefixes = Prefixes(text)
     samples = prefixes.hashes(np.arange(len(text) - SAMPLE + 1), SAMPLE)
     least, width, wanted = samples, 1, length - SAMPLE + 1
@@ -113,7 +117,27 @@ def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     # A new stretch starts where the least sample changes, or where its place was the start of the last string.
     starts = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (samples[: n - 1] == least[:-1])]))
     counts = np.diff(np.append(starts, n))
-    return starts, counts, least[starts], prefixes.hashes(starts, counts + length - 1)
+    windows, blocks = np.lib.stride_tricks.sliding_window_view(samples, wanted), range(0, len(starts), 4096)
+    leads = np.concatenate([(windows[s] == least[s, None]).argmax(1) for s in (starts[i : i + 4096] for i in blocks)])
+    return starts, counts, least[starts], prefixes.hashes(starts, counts + length - 1), leads
+
+
+def within_text(found: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """The stretches of one text, with those that it has several times told apart.
+
+    Adds a last array: 0 for runs of stretches that came up before in the
+    text, which are repeats for certain and are put together; 2 for a
+    stretch that comes up again, and 1 for the others.
+    """
+    starts, counts, _, hashes, _ = found
+    if not len(starts):
+        return *found, starts
+    _, first, of, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    again = first[of] != np.arange(len(starts))
+    keep = ~again | ~np.concatenate([[False], again[:-1]])  # of a run, its first
+    ends = np.append(np.flatnonzero(keep)[1:], len(starts)) - 1
+    total = starts[ends] + counts[ends] - starts[keep]
+    return starts[keep], total, *(f[keep] for f in found[2:]), np.where(again, 0, np.minimum(n[of], 2))[keep]
 
 
 def repeats(samples: np.ndarray, contexts: list[bytes], length: int) -> list[np.ndarray]:
@@ -155,23 +179,36 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, max_bytes=_PIECE):
-                found = [(n, *stretches(np.frombuffer(t.as_buffer(), np.uint8), length)) for n, t in zip(part["node"].to_pylist(), part["text"], strict=True)]
-                columns = [np.concatenate([np.empty(0, kind), *(f[i].astype(np.uint64).view(np.int64) for f in found)]) for i, kind in ((1, np.int64), (2, np.int64), (3, np.int64), (4, np.int64))]
-                nodes = np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), *(pa.array(c.astype(k)) for c, k in zip(columns, (np.int32, np.int32, np.int64, np.int64), strict=True))], ["node", "start", "n", "sample", "hash"])
-
-    cuts = stored(texts.select("node", "text").mapInArrow(cut, "node long, start int, n int, sample long, hash long"), "stretches")
-    often = cuts.groupBy("sample").agg(F.count("*").alias("k")).where("k > 1").select("sample")
+                found = [within_text(stretches(np.frombuffer(t.as_buffer(), np.uint8), length)) for t in part["text"]]
+                rows = [(n, f) for n, f in zip(part["node"].to_pylist(), found, strict=True) if len(f[0])]
+                if rows:
+                    columns = [np.concatenate(c) for c in zip(*(f for _, f in rows), strict=True)]
+                    nodes = np.repeat(np.array([n for n, _ in rows], np.int64), [len(f[0]) for _, f in rows])
+                    kinds = {"start": np.int32, "n": np.int32, "sample": np.int64, "hash": np.int64, "lead": np.int32, "times": np.int32}
+                    yield pa.RecordBatch.from_arrays([pa.array(nodes), *(pa.array(c.astype(k)) for c, k in zip(columns, kinds.values(), strict=True))], ["node", *kinds])
+
+    found = stored(texts.select("node", "text").mapInArrow(cut, "node long, start int, n int, sample long, hash long, lead int, times int"), "stretches")
+    certain, cuts = found.where("times = 0").select("node", "start", "n"), found.where("times > 0")
+    often = cuts.groupBy("sample").agg(F.sum("times").alias("k")).where("k > 1").select("sample")
     shared = stored(cuts.join(often, "sample"), "shared-stretches")
-    distinct = shared.groupBy("sample", "hash").agg(F.count("*").alias("k"), F.min(F.struct("node", "start", "n")).alias("at"))
+    distinct = shared.groupBy("sample", "hash").agg(F.sum("times").alias("k"), F.min(F.struct("node", "start", "n", "lead")).alias("at"))
     distinct = stored(distinct.select("sample", "hash", "k", "at.*"), "distinct-stretches")
     whole = shared.join(distinct.where("k > 1").select("sample", "hash"), ["sample", "hash"]).select("node", "start", "n")
 
     # What comes up once as a whole may still share a part with others of its sample.
-    mixed = distinct.groupBy("sample").agg(F.count("*").alias("m"), F.min("k").alias("least")).where("m > 1 AND least = 1").select("sample")
-    wanted = distinct.join(mixed, "sample").groupBy("node").agg(F.collect_list(F.struct("sample", "start", "n", "k")).alias("wanted"))
-    of_text = texts.select("node", "text").join(wanted, "node").select("node", F.explode("wanted").alias("w"), "text")
-    contexts = of_text.select("node", "w.*", F.substring(F.col("text"), F.col("w.start") + 1, F.col("w.n") + (length - 1)).alias("text")).dropDuplicates(["node", "start", "sample"])
+    mixed = distinct.groupBy("sample").agg(F.count("*").alias("m"), F.min("k").alias("least")).where("m > 1 AND least = 1")
+    # Equal strings have the sample at the same place, so strings can be compared in parts by that place.  Those of one
+    # part have all bytes around the sample in common but the outermost, and only meet where these are equal.
+    places = length - SAMPLE + 1
+    parted = distinct.join(mixed.select("sample", F.greatest(F.lit(1), F.least(F.lit(places), F.floor(places * PART_STRETCHES / F.col("m")))).cast("int").alias("width")), "sample")
+    wanted = parted.groupBy("node").agg(F.collect_list(F.struct("sample", "start", "n", "k", "lead", "width")).alias("wanted"))
+    parts = texts.select("node", "text").join(wanted, "node").select("node", "text", F.explode("wanted").alias("w")).select("node", "text", "w.*")
+    parts = parts.withColumn("part", F.explode(F.expr("sequence(int((lead - n + 1) div width), int(lead div width))")))
+    low, high = F.col("part") * F.col("width"), F.least(F.col("part") * F.col("width") + F.col("width") - 1, F.lit(places - 1))
+    last, first = F.greatest(low, F.col("lead") - F.col("n") + 1), F.least(high, F.col("lead"))
+    start, common = F.col("start") + F.col("lead") - first, F.substring(F.col("text"), F.col("start") + F.col("lead") - low + 1, length - (high - low))
+    contexts = parts.select("node", "k", start.alias("start"), F.xxhash64("sample", "part", common).alias("sample"), F.substring(F.col("text"), start + 1, first - last + length).alias("text"))
+    contexts = contexts.dropDuplicates(["node", "start", "sample"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -198,7 +235,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             yield done(pa.Table.from_batches(held))
 
     partly = contexts.repartition("sample").sortWithinPartitions("sample").mapInArrow(compare, "node long, start int, n int")
-    spans = whole.unionAll(partly).groupBy("node", "start").agg(F.max("n").alias("n"))
+    spans = whole.unionAll(certain).unionAll(partly).groupBy("node", "start").agg(F.max("n").alias("n"))
     spans = stored(spans.groupBy("node").agg(F.collect_list(F.struct("start", "n")).alias("spans")), "repeated-spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

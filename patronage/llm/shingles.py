@@ -15,17 +15,25 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 def _runs(items: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and row of each run of ``size`` items; a shorter row that isn't empty is one run."""
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    padded = np.concatenate([items, np.zeros(size - 1, np.uint64)])
-    ends = np.repeat(np.cumsum(lengths), lengths)
-    h, at = np.zeros(len(items), np.uint64), np.arange(len(items))
-    for i in range(size):
-        h = h * FACTOR + np.where(at + i < ends, padded[i : i + len(items)], np.uint64(0))
-    first = at == ends - lengths[rows] if len(items) else np.zeros(0, bool)
-    keep = (at + size <= ends) | (first & (lengths[rows] < size))
+    ends = np.cumsum(lengths)
+    first, short = ends - lengths, np.flatnonzero((lengths > 0) & (lengths < size))
+    # The hash of a run comes from those of two runs of about half its length.
+    h, width = np.concatenate([items, np.zeros(size - 1, np.uint64)]) * FACTOR, 1
+    while width < size:
+        step = min(width, size - width)
+        h, width = h[:-step] * FACTOR + (h[step:] ^ (h[step:] >> np.uint64(32))), width + step
+    keep = np.ones(len(items), bool)
+    for i in range(1, size):
+        keep[ends[lengths >= i] - i] = False
+    whole = np.zeros(len(short), np.uint64)
+    for i in range(size - 1):
+        inside = i < lengths[short]
+        whole[inside] = whole[inside] * FACTOR + items[first[short[inside]] + i]
+    h[first[short]], keep[first[short]] = whole, True
     h = h[keep]
     h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (h >> np.uint64(64 - HASH_BITS)).astype(np.int64), rows[keep]
+    rows = np.repeat(np.arange(len(lengths)), np.where(lengths < size, lengths > 0, lengths - size + 1))
+    return (h >> np.uint64(64 - HASH_BITS)).astype(np.int64), rows
 
 
 def word_shingles(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

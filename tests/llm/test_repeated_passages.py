@@ -29,8 +29,9 @@ def test_merge_sort_orders_suffixes():
     assert order.tolist() == sorted(range(500), key=lambda i: (groups[i], data[starts[i] : starts[i] + 90], i))
 
 
-@pytest.mark.parametrize("length", [100, 200])
-def test_same_bytes_go_as_in_a_plain_search(spark, length):
+@pytest.mark.parametrize(("length", "part_stretches"), [(100, 512), (200, 512), (200, 3)])
+def test_same_bytes_go_as_in_a_plain_search(spark, monkeypatch, length, part_stretches):
+    monkeypatch.setattr(rp, "PART_STRETCHES", part_stretches)
     rng = random.Random(length)
 
     def word():
