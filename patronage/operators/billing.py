@@ -68,11 +68,7 @@ def opening_charges(
 def _number_payments(payments: DataFrame) -> DataFrame:
     """Number each customer's payments by date, then plan id, then amount descending."""
     cols = payments.select("customer_id", "plan_id", "plan_name", "payment_date", "amount")
-    # Payments are derived rows, so every customer takes the day-split numbering
-    # rather than counting customers first (which would recompute the schedule).
-    return number_within_key(
-        cols, "customer_id", "payment_date", [F.col("plan_id"), F.col("amount").desc()], "payment_order", hot_threshold=None
-    )
+    return number_within_key(cols, "customer_id", "payment_date", [F.col("plan_id"), F.col("amount").desc()], "payment_order")
 
 
 def _payment_numbers(base: Column, step: Column, year: int) -> tuple[Column, Column]:

@@ -50,9 +50,9 @@ def interval_features(history: DataFrame, as_of: dt.date | str | None = None, ch
     """
     end = F.coalesce(F.col("next_date"), as_date(as_of) if as_of is not None else F.col("start_date"))
     tie = [F.col("plan_id")]
-    feats = count_before(history, "customer_id", "start_date", tie, F.lit(True), "changes_before", hot_threshold=None)
+    feats = count_before(history, "customer_id", "start_date", tie, F.lit(True), "changes_before")
     feats = count_before(
-        feats, "customer_id", "start_date", tie, F.col("plan_name") == churn_plan, "churns_before", hot_threshold=None
+        feats, "customer_id", "start_date", tie, F.col("plan_name") == churn_plan, "churns_before"
     )
     feats = feats.withColumns(
         {"changes_before": F.col("changes_before").cast("double"), "churns_before": F.col("churns_before").cast("double")}

@@ -59,206 +59,66 @@ def _collapse(df: DataFrame) -> DataFrame:
 def _expand(df: DataFrame, key: str, day: str) -> DataFrame:
     """Turn each chunk row into its ``_n`` copies, numbered 1.._n in ``_copy``.
 
-    Chunks are spread over a fixed number of partitions by ``(key, day,
-    _from)`` first (a shuffle of one row per chunk), so the copies of one
-    long run are written by many tasks.
+    Chunks are spread by ``(key, day, _from)`` first (a shuffle of one row per
+    chunk), so the copies of one long run are written by many tasks.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = df.repartition(parts, key, day, "_from")
+    spread = df.repartition(key, day, "_from")
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
 
 
-def _neighbours_split_by_day(df: DataFrame, key: str, day: str, tie: str, columns: list[str]) -> DataFrame:
-    """Add ``next_<c>`` and ``past_<c>`` for each of ``columns`` and ``day``: the values of
-    the following and preceding row of the same ``key`` in ``(day, tie)`` order.
-    Also adds ``first_<day>``, the key's earliest day, and ``seq_in_day``, the
-    row's place within its day.
+def _ordered(df: DataFrame, key: str, day: str) -> DataFrame:
+    """Rows with a key and a day, identical ones collapsed to one row with a count.
 
-    Equivalent to ``lead``/``lag`` over ``Window.partitionBy(key).orderBy(day, tie)``
-    but no task ever holds all rows of one key or one key's day: identical
-    rows are first collapsed to one row with a count, neighbours are found
-    among the distinct rows of each ``(key, day)`` group, and the first and
-    last row of every group are linked to the adjacent days through a summary
-    with one row per key and day, whose size per key is bounded by the
-    calendar.  The summary is joined back on ``(key, day)``, the partitioning
-    the rows already have, so only the small summary moves again.  Copies of
-    a row see each other as neighbours.  Rows equal in ``day`` and ``tie``
-    must be interchangeable, and rows need a key and a day.
+    What is left of a key is bounded by the calendar and the different rows of
+    a day, however many rows the key has, so one window per key can order it.
     """
-    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
-    in_day = Window.partitionBy(key, day).orderBy(tie)
-    values = [*columns, day]
-    within = _collapse(df).select(
-        "*",
-        *[F.lead(c).over(in_day).alias(f"_in_next_{c}") for c in columns],
-        *[F.lag(c).over(in_day).alias(f"_in_past_{c}") for c in columns],
-        F.lead(F.lit(True)).over(in_day).isNull().alias("_last_in_day"),
-        F.lag(F.lit(True)).over(in_day).isNull().alias("_first_in_day"),
-        F.row_number().over(in_day).alias("_distinct_seq"),
-        F.coalesce(F.sum("_n").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_seq_before"),
-    )
-    # Only each day's first and last rows cross day boundaries: in (day, seq) order the
-    # edge row before a day's first row is the previous day's last row, and the one
-    # after a day's last row is the next day's first row.
-    edges = within.where(F.col("_first_in_day") | F.col("_last_in_day")).select(
-        key, day, "_distinct_seq", "_first_in_day", "_last_in_day", F.struct(*values).alias("_row")
-    )
-    across = Window.partitionBy(key).orderBy(day, "_distinct_seq")
-    stitched = edges.select(
-        key,
-        day,
-        F.when(F.col("_last_in_day"), F.lead("_row").over(across)).alias("_next_day_row"),
-        F.when(F.col("_first_in_day"), F.lag("_row").over(across)).alias("_past_day_row"),
-        F.min(day).over(Window.partitionBy(key)).alias(f"first_{day}"),
-    )
-    linked = stitched.groupBy(key, day).agg(
-        F.first("_next_day_row", ignorenulls=True).alias("_next_day_row"),
-        F.first("_past_day_row", ignorenulls=True).alias("_past_day_row"),
-        F.min(f"first_{day}").alias(f"first_{day}"),
-    )
-    joined = within.join(linked, [key, day])
-    distinct = []
-    for c in columns:
-        distinct.append(F.when(F.col("_last_in_day"), F.col(f"_next_day_row.{c}")).otherwise(F.col(f"_in_next_{c}")).alias(f"_next_{c}"))
-        distinct.append(F.when(F.col("_first_in_day"), F.col(f"_past_day_row.{c}")).otherwise(F.col(f"_in_past_{c}")).alias(f"_past_{c}"))
-    distinct.append(F.when(F.col("_last_in_day"), F.col(f"_next_day_row.{day}")).otherwise(F.col(day)).alias(f"_next_{day}"))
-    distinct.append(F.when(F.col("_first_in_day"), F.col(f"_past_day_row.{day}")).otherwise(F.col(day)).alias(f"_past_{day}"))
-    copies = _expand(joined.select(*df.columns, "_from", "_n", "_seq_before", f"first_{day}", *distinct), key, day)
-    # The last copy of a run takes the run's next row, the first copy its past row;
-    # the copies in between neighbour each other.
-    last, first = F.col("_copy") == F.col("_n"), F.col("_copy") == 1
-    out = []
-    for c in columns:
-        out.append(F.when(last, F.col(f"_next_{c}")).otherwise(F.col(c)).alias(f"next_{c}"))
-        out.append(F.when(first, F.col(f"_past_{c}")).otherwise(F.col(c)).alias(f"past_{c}"))
-    out.append(F.when(last, F.col(f"_next_{day}")).otherwise(F.col(day)).alias(f"next_{day}"))
-    out.append(F.when(first, F.col(f"_past_{day}")).otherwise(F.col(day)).alias(f"past_{day}"))
-    seq = (F.col("_seq_before") + F.col("_copy")).cast("int").alias("seq_in_day")
-    return copies.select(*df.columns, *out, f"first_{day}", seq)
-
+    return _collapse(df.where(F.col(key).isNotNull() & F.col(day).isNotNull()))
 
-def _number_split_by_day(df: DataFrame, key: str, day: str, order: list[Column], name: str) -> DataFrame:
-    """Number each key's rows 1, 2, ... by ``day`` then ``order``, without one task per key or per key's day.
 
-    Identical rows are collapsed to one row with a count.  Each distinct row's
-    offset within its ``(key, day)`` group is the running total of earlier
-    counts; each group's offset is the running total of earlier days' row
-    counts, taken over a summary with one row per key and day.  The copies
-    are then expanded in chunks.  Rows need a key and a day.
-    """
-    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
-    in_day = Window.partitionBy(key, day).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = _collapse(df).withColumn("_before_in_day", F.coalesce(F.sum("_n").over(in_day), F.lit(0)))
-    sizes = within.groupBy(key, day).agg(F.sum("_n").alias("_day_rows"))
-    before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(key, day, F.coalesce(F.sum("_day_rows").over(before), F.lit(0)).alias("_offset"))
-    copies = _expand(within.join(offsets, [key, day]), key, day)
-    number = F.col("_offset") + F.col("_before_in_day") + F.col("_copy")
-    return copies.select(*df.columns, number.cast("long").alias(name))
-
-
-def _count_before_split_by_day(df: DataFrame, key: str, day: str, order: list[Column], flag: Column, name: str) -> DataFrame:
-    """Add ``name``: how many earlier rows of the same key (by ``day`` then ``order``) satisfy ``flag``.
-
-    Identical rows are collapsed to one row with a count; hits are counted
-    among earlier distinct rows of each ``(key, day)`` group (weighted by
-    their counts), plus a running total over a summary with one row per key
-    and day, plus the earlier copies of the row itself.  No task holds all
-    rows of a key or of a key's day.  Rows need a key and a day.
-    """
-    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
-    in_day = Window.partitionBy(key, day).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    hit = F.when(flag, F.lit(1)).otherwise(F.lit(0))
-    counted = _collapse(df).withColumn("_hit", hit).withColumn("_hits", F.col("_hit") * F.col("_n"))
-    within = counted.withColumn("_in_day", F.coalesce(F.sum("_hits").over(in_day), F.lit(0)))
-    per_day = within.groupBy(key, day).agg(F.sum("_hits").alias("_day_hits"))
-    earlier = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(key, day, F.coalesce(F.sum("_day_hits").over(earlier), F.lit(0)).alias("_offset"))
-    copies = _expand(within.join(offsets, [key, day]), key, day)
-    count = F.col("_offset") + F.col("_in_day") + F.col("_hit") * (F.col("_copy") - 1)
-    return copies.select(*df.columns, count.cast("long").alias(name))
-
-
-# Keys with more rows than this are treated as hot and ordered by day-split plans.
-HOT_KEY_ROWS = 1_000_000
-
-
-def split_hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into rows of ordinary keys and rows of hot keys (more than ``threshold`` rows).
-
-    The per-key count is combined map-side, and the hot-key list has at most
-    ``rows / threshold`` entries, so broadcasting it is bounded by
-    construction.  Rows without a key count as ordinary.
-    """
-    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold).select(key)
-    hot = F.broadcast(hot)
-    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
-
-
-def with_neighbours(
-    df: DataFrame, key: str, day: str, tie: str, columns: list[str], hot_threshold: int | None = HOT_KEY_ROWS
-) -> DataFrame:
+def with_neighbours(df: DataFrame, key: str, day: str, tie: str, columns: list[str]) -> DataFrame:
     """Add ``next_<c>`` and ``past_<c>`` for each of ``columns`` and ``day``: the values of
     the following and preceding row of the same ``key`` in ``(day, tie)`` order,
-    plus ``first_<day>`` (the key's earliest day) and ``seq_in_day`` (the row's
-    place within its day).
+    plus ``first_<day>``, the key's earliest day, and ``seq``, the row's number within its key.
 
-    Ordinary keys use one window partitioned by key.  Keys with more than
-    ``hot_threshold`` rows take a day-split plan in which no task holds all
-    rows of the key (:func:`_neighbours_split_by_day`).  Rows equal in
-    ``day`` and ``tie`` must be interchangeable, and rows need a key and a day.
-    With ``hot_threshold=None`` every key takes the day-split plan, which
-    avoids counting keys first (better when ``df`` is itself derived, since
-    each branch would recompute it).
+    Rows without a key or a day are dropped.  Rows equal in ``day`` and ``tie``
+    must be interchangeable; copies of a row see each other as neighbours.
     """
-    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
-    if hot_threshold is None:
-        return _neighbours_split_by_day(df, key, day, tie, columns)
-    cold, hot = split_hot_keys(df, key, hot_threshold)
-    w = Window.partitionBy(key).orderBy(day, tie)
-    in_day = Window.partitionBy(key, day).orderBy(tie)
-    plain = cold.select(
+    w = Window.partitionBy(key).orderBy(day, tie, "_from")
+    values = [*columns, day]
+    linked = _ordered(df, key, day).select(
         *df.columns,
-        *[F.lead(c).over(w).alias(f"next_{c}") for c in columns],
-        *[F.lag(c).over(w).alias(f"past_{c}") for c in columns],
-        F.lead(day).over(w).alias(f"next_{day}"),
-        F.lag(day).over(w).alias(f"past_{day}"),
+        "_from",
+        "_n",
+        F.lead(F.struct(*values)).over(w).alias("_next"),
+        F.lag(F.struct(*values)).over(w).alias("_past"),
         F.first(day).over(w).alias(f"first_{day}"),
-        F.row_number().over(in_day).alias("seq_in_day"),
+        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+    )
+    # The last copy of a run takes the run's next row, the first copy its past row.
+    last, first = F.col("_copy") == F.col("_n"), F.col("_copy") == 1
+    return _expand(linked, key, day).select(
+        *df.columns,
+        *[F.when(last, F.col("_next")[c]).otherwise(F.col(c)).alias(f"next_{c}") for c in values],
+        *[F.when(first, F.col("_past")[c]).otherwise(F.col(c)).alias(f"past_{c}") for c in values],
+        f"first_{day}",
+        (F.col("_before") + F.col("_copy")).alias("seq"),
     )
-    return plain.unionByName(_neighbours_split_by_day(hot, key, day, tie, columns))
-
 
-def number_within_key(
-    df: DataFrame, key: str, day: str, order: list[Column], name: str, hot_threshold: int | None = HOT_KEY_ROWS
-) -> DataFrame:
-    """Number each key's rows 1, 2, ... by ``day`` then ``order``.
 
-    Ordinary keys use ``row_number`` over one window; hot keys a day-split
-    plan (:func:`_number_split_by_day`).  Rows need a key and a day.
-    """
-    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
-    if hot_threshold is None:
-        return _number_split_by_day(df, key, day, order, name)
-    cold, hot = split_hot_keys(df, key, hot_threshold)
-    w = Window.partitionBy(key).orderBy(F.col(day), *order)
-    plain = cold.select(*df.columns, F.row_number().over(w).cast("long").alias(name))
-    return plain.unionByName(_number_split_by_day(hot, key, day, order, name))
+def number_within_key(df: DataFrame, key: str, day: str, order: list[Column], name: str) -> DataFrame:
+    """Number each key's rows 1, 2, ... by ``day`` then ``order``; rows without a key or a day are dropped."""
+    w = Window.partitionBy(key).orderBy(F.col(day), *order, F.col("_from")).rowsBetween(Window.unboundedPreceding, -1)
+    before = _ordered(df, key, day).withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    return _expand(before, key, day).select(*df.columns, (F.col("_before") + F.col("_copy")).cast("long").alias(name))
 
 
-def count_before(
-    df: DataFrame, key: str, day: str, order: list[Column], flag: Column, name: str, hot_threshold: int | None = HOT_KEY_ROWS
-) -> DataFrame:
+def count_before(df: DataFrame, key: str, day: str, order: list[Column], flag: Column, name: str) -> DataFrame:
     """Add ``name``: how many earlier rows of the same key (by ``day`` then ``order``) satisfy ``flag``.
 
-    Ordinary keys use a running sum over one window; hot keys a day-split
-    plan (:func:`_count_before_split_by_day`).  Rows need a key and a day.
+    Rows without a key or a day are dropped.
     """
-    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
-    if hot_threshold is None:
-        return _count_before_split_by_day(df, key, day, order, flag, name)
-    cold, hot = split_hot_keys(df, key, hot_threshold)
-    w = Window.partitionBy(key).orderBy(F.col(day), *order).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(key).orderBy(F.col(day), *order, F.col("_from")).rowsBetween(Window.unboundedPreceding, -1)
     hit = F.when(flag, F.lit(1)).otherwise(F.lit(0))
-    plain = cold.select(*df.columns, F.coalesce(F.sum(hit).over(w), F.lit(0)).cast("long").alias(name))
-    return plain.unionByName(_count_before_split_by_day(hot, key, day, order, flag, name))
+    hits = _ordered(df, key, day).withColumn("_hit", hit).withColumn("_before", F.coalesce(F.sum(F.col("_hit") * F.col("_n")).over(w), F.lit(0)))
+    count = F.col("_before") + F.col("_hit") * (F.col("_copy") - 1)
+    return _expand(hits, key, day).select(*df.columns, count.cast("long").alias(name))

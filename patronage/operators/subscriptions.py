@@ -25,6 +25,7 @@ from patronage.functions.expressions import (
     join_names,
     month_label,
     month_name,
+    month_start,
     percent_tenths,
     ratio_decimal,
     round_half_up_ratio,
@@ -60,10 +61,10 @@ def _plan_names(plans: DataFrame) -> DataFrame:
 def plan_history(events: DataFrame, plans: DataFrame) -> DataFrame:
     """Each event with the customer's next and previous plan, their dates and first date.
 
-    Events on plans missing from ``plans`` are dropped first.  Neighbours are
-    found per customer and day and linked across days through a per-day
-    summary (:func:`patronage.operators.relational.with_neighbours`), so a
-    customer with a huge share of all events is never sorted in one task.
+    Events on plans missing from ``plans`` are dropped first.  Repeated events
+    are ordered as one row with a count
+    (:func:`patronage.operators.relational.with_neighbours`), so that what is
+    sorted of a customer is bounded by days and plans.
     """
     named = events.select("customer_id", "plan_id", "start_date").join(_plan_names(plans), "plan_id")
     linked = with_neighbours(named, "customer_id", "start_date", "plan_id", ["plan_name"])
@@ -94,7 +95,7 @@ def customer_journeys(events: DataFrame, plans: DataFrame, customers: DataFrame)
     gap = F.concat(
         F.datediff("next_start_date", "start_date").cast("string"), F.lit(" days before "), F.col("next_plan_name")
     )
-    order = [F.col("start_date"), F.col("seq_in_day")]
+    order = [F.col("seq")]
     plan_list = F.array_sort(F.collect_list(F.struct(*order, F.col("plan_name").alias("text"))))
     gap_list = F.array_sort(F.collect_list(F.when(F.col("next_known"), F.struct(*order, gap.alias("text")))))
     return linked.groupBy("customer_id").agg(
@@ -229,6 +230,34 @@ def days_to_plan_histogram(history: DataFrame, plan: str = PRO_ANNUAL, width: in
     return buckets.select(label.alias("breakdown_group"), "average_days", "customers_count")
 
 
+def plan_downgrades(history: DataFrame, plans: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """Moves to a smaller or shorter plan per month of ``year``, with the monthly revenue given up.
+
+    Counts moves from pro to basic and from annual to monthly.  An annual plan
+    earns a twelfth of its price a month; the loss is rounded once, half away
+    from zero, is negative where the new plan costs more a month, and NULL
+    where a price is missing.
+    """
+    yearly = F.col("price").cast("decimal(20,2)") * F.when(F.col("plan_name") == PRO_ANNUAL, F.lit(1)).otherwise(F.lit(12))
+    prices = plans.groupBy("plan_name").agg(F.max(yearly).alias("yearly"))
+    moves = history.where(
+        in_year(F.col("next_date"), year)
+        & (
+            ((F.col("plan_name") == PRO_MONTHLY) & (F.col("next_plan") == BASIC_MONTHLY))
+            | ((F.col("plan_name") == PRO_ANNUAL) & F.col("next_plan").isin(BASIC_MONTHLY, PRO_MONTHLY))
+        )
+    )
+    counted = moves.groupBy(
+        month_start(F.col("next_date")).alias("month"), F.col("plan_name").alias("from_plan"), F.col("next_plan").alias("to_plan")
+    ).agg(F.count(F.lit(1)).alias("downgrades"), F.count_distinct("customer_id").alias("customers"))
+    old = small_dimension(prices.select(F.col("plan_name").alias("from_plan"), F.col("yearly").alias("_old")))
+    new = small_dimension(prices.select(F.col("plan_name").alias("to_plan"), F.col("yearly").alias("_new")))
+    lost = F.round(F.col("downgrades").cast("decimal(15,0)") * (F.col("_old") - F.col("_new")).cast("decimal(15,2)") / F.lit(12), 2)
+    return counted.join(old, "from_plan", "left").join(new, "to_plan", "left").select(
+        "month", "from_plan", "to_plan", "downgrades", "customers", lost.cast("decimal(20,2)").alias("monthly_revenue_lost")
+    )
+
+
 def transition_count(
     history: DataFrame, from_plan: str = PRO_MONTHLY, to_plan: str = BASIC_MONTHLY, year: int = REPORT_YEAR
 ) -> DataFrame:

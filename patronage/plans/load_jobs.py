@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.dimensions import DIMENSION_KEYS, check_dimension_keys as key_problems, key_report
-from patronage.plans.storage import write_table
+from patronage.plans.storage import table_exists, write_table
 from patronage.session import job_dir
 from patronage.sources import loaders
 from patronage.sources import online_orders as oo
@@ -103,18 +103,23 @@ def append_online_orders(orders: DataFrame, table_path: str) -> DataFrame:
 
 
 def merge_online_orders_into_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the merged purchase table from purchases, then add online-order units once per order.
+    """The purchase table with the units of online orders, each order once.
 
-    Orders with an unparseable token or invalid JSON are listed in a quarantine table.
+    Purchases are written anew.  Units of online orders are kept in a table of
+    their own, which only ever grows: a delivery with nothing but new orders
+    leaves the earlier ones in place.  Orders with an unparseable token or
+    invalid JSON are listed in a quarantine table.
     """
     d = Dataset(spark, data_dir)
-    path = job_dir(spark, "purchases_merged", data_dir)
     base = d.purchases.select(
         "customer_id", "order_date", "product_id", "loaded_at", F.lit(None).cast("string").alias("order_ref")
     )
-    write_table(base, path)
+    purchases = write_table(base, job_dir(spark, "purchases_merged", data_dir))
     write_table(oo.unparseable_orders(d.online_orders), job_dir(spark, "online_orders_quarantine", data_dir))
-    return append_online_orders(d.online_orders, path)
+    units = job_dir(spark, "online_order_units", data_dir)
+    if not table_exists(spark, units):
+        write_table(base.limit(0), units)
+    return purchases.unionByName(append_online_orders(d.online_orders, units))
 
 
 __all__ = [

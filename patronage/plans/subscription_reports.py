@@ -78,3 +78,8 @@ def days_to_plan_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transition_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.transition_count(history_of(spark, data_dir), S.PRO_MONTHLY, S.BASIC_MONTHLY, S.REPORT_YEAR)
+
+
+def plan_downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, plans = events_and_plans(spark, data_dir)
+    return S.plan_downgrades(S.plan_history(events, plans), plans, S.REPORT_YEAR)

@@ -192,15 +192,14 @@ def stream_monthly_trial_starts(spark: SparkSession, data_dir: str) -> DataFrame
 # --- plan history -----------------------------------------------------------------------------
 
 
-def start_plan_history(spark: SparkSession, data_dir: str, out: str, checkpoint: str, files_per_batch: int | None = None, once: bool = True, buckets: int = 64) -> StreamingQuery:
+def start_plan_history(spark: SparkSession, data_dir: str, out: str, checkpoint: str, files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
     """Maintain the plan history from the event stream.
 
     Each micro-batch stores its valid events under its batch id and rebuilds
-    the history of the customer buckets it touched from all their events, so
-    a late event revises its neighbours.  A replayed batch overwrites its own
-    partitions.
+    the history of the customers it has from all their events, so a late event
+    revises its neighbours.  A replayed batch changes nothing.
     """
-    history = HistoryTable(spark, out, Dataset(spark, data_dir).plans, buckets)
+    history = HistoryTable(spark, out, Dataset(spark, data_dir).plans)
     valid = loaders.valid_subscription_events(stream_table(spark, data_dir, "subscription_events", files_per_batch))
 
     def apply(batch: DataFrame, batch_id: int) -> None:

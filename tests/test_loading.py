@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +114,20 @@ def test_a_table_without_rows_can_be_written_and_read(spark, tmp_path):
     empty = spark.createDataFrame([], "month int, name string")
     table = write_table(empty, str(tmp_path / "empty"), partition_by=["month"])
     assert table.columns == ["name", "month"] and table.count() == 0
+
+
+def test_next_delivery_keeps_the_units_of_earlier_orders(spark, tmp_path):
+    # Made-up orders: the second delivery replaces the first one's file.
+    day, at = dt.date(2021, 1, 1), dt.datetime(2021, 1, 2)
+    purchases = spark.createDataFrame([("A", day, 1, at)], "customer_id string, order_date date, product_id bigint, loaded_at timestamp")
+    purchases.write.parquet(f"{tmp_path}/purchases.parquet")
+    schema = "order_ref string, customer_id string, order_date date, channel string, product_list string, product_json string, loaded_at timestamp"
+
+    def delivered(ref, products):
+        orders = spark.createDataFrame([(ref, "A", day, "kiosk", products, None, at)], schema)
+        orders.write.mode("overwrite").parquet(f"{tmp_path}/online_orders.parquet")
+        merged = jobs.merge_online_orders_into_purchases(spark, str(tmp_path)).collect()
+        return sorted((r.order_ref or "", r.product_id) for r in merged)
+
+    assert delivered("x", "1,2") == [("", 1), ("x", 1), ("x", 2)]
+    assert delivered("y", "3") == [("", 1), ("x", 1), ("x", 2), ("y", 3)]

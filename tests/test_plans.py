@@ -48,14 +48,11 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
     assert "IsNotNull(customer_id)" in purchases_scan
 
 
-def test_plan_history_routes_hot_customers_to_a_day_split_plan(spark, sf001):
+def test_plan_history_orders_counted_events(spark, sf001):
     plan = plan_of(subscription_reports.history_of(spark, sf001))
-    # Ordinary customers are kept apart from hot ones by broadcast anti and semi joins
-    # against the hot-customer list; the hot rows move by customer and day.
-    assert "LeftAnti" in plan and "LeftSemi" in plan
-    partitionings = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan)
-    keys = [tuple(k.split("#")[0].strip() for k in p.split(",")[:-1]) for p in partitionings]
-    assert ("customer_id", "start_date") in keys
+    # Repeated events are counted before the shuffle, and one window orders what is left.
+    assert "HashAggregate" in plan
+    assert len(re.findall(r"\) Window\n", plan)) == 1
 
 
 def test_payment_schedule_expands_with_one_generate(spark, sf001):

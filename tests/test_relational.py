@@ -1,4 +1,4 @@
-"""The day-split window helpers agree with plain per-key windows on random rows."""
+"""The ordering helpers agree with plain per-key windows on random rows."""
 
 import datetime as dt
 import random
@@ -25,12 +25,7 @@ def random_rows(spark, request):
     return spark.createDataFrame(rows, "k bigint, day date, tie bigint, v string")
 
 
-@pytest.fixture(params=[None, 0, 100, 10_000], ids=["day-split", "all-hot", "one-hot", "none-hot"])
-def threshold(request):
-    return request.param
-
-
-def test_with_neighbours_equals_lead_and_lag(random_rows, threshold):
+def test_with_neighbours_equals_lead_and_lag(random_rows):
     w = Window.partitionBy("k").orderBy("day", "tie")
     expected = random_rows.select(
         "k", "day", "tie", "v",
@@ -38,26 +33,26 @@ def test_with_neighbours_equals_lead_and_lag(random_rows, threshold):
         F.lead("day").over(w).alias("next_day"), F.lag("day").over(w).alias("past_day"),
         F.min("day").over(Window.partitionBy("k")).alias("first_day"),
     )
-    got = with_neighbours(random_rows, "k", "day", "tie", ["v"], hot_threshold=threshold).select(
+    got = with_neighbours(random_rows, "k", "day", "tie", ["v"]).select(
         "k", "day", "tie", "v", "next_v", "past_v", "next_day", "past_day", "first_day"
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_number_within_key_equals_row_number(random_rows, threshold):
+def test_number_within_key_equals_row_number(random_rows):
     w = Window.partitionBy("k").orderBy("day", "tie", F.col("v").desc())
     expected = random_rows.select("k", "day", "tie", "v", F.row_number().over(w).cast("long").alias("n"))
-    got = number_within_key(random_rows, "k", "day", [F.col("tie"), F.col("v").desc()], "n", hot_threshold=threshold)
+    got = number_within_key(random_rows, "k", "day", [F.col("tie"), F.col("v").desc()], "n")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_count_before_equals_running_count(random_rows, threshold):
+def test_count_before_equals_running_count(random_rows):
     w = Window.partitionBy("k").orderBy("day", "tie").rowsBetween(Window.unboundedPreceding, -1)
     flag = F.col("tie") == 2
     expected = random_rows.select(
         "k", "day", "tie", "v", F.coalesce(F.sum(flag.cast("long")).over(w), F.lit(0)).alias("c")
     )
-    got = count_before(random_rows, "k", "day", [F.col("tie")], flag, "c", hot_threshold=threshold)
+    got = count_before(random_rows, "k", "day", [F.col("tie")], flag, "c")
     # Rows tied on (day, tie) are interchangeable, so compare the multiset of counts per tie group.
     key = ["k", "day", "tie"]
     agg = lambda df: df.groupBy(key).agg(F.sort_array(F.collect_list("c")).alias("cs"))
@@ -93,8 +88,6 @@ def test_long_runs_of_identical_rows_are_expanded_in_chunks(spark, monkeypatch):
         *cols
     ).exceptAll(got.select(*cols)).count() == 0
     base = ["k", "day", "tie", "v"]
-    assert same(with_neighbours(df, "k", "day", "tie", ["v"], hot_threshold=None), [*base, "next_v", "past_v"])
-    assert same(number_within_key(df, "k", "day", [F.col("tie")], "n", hot_threshold=None), [*base, "n"])
-    assert same(count_before(df, "k", "day", [F.col("tie")], F.col("tie") == 1, "c", hot_threshold=None), [*base, "c"])
-    seqs = [r.seq_in_day for r in with_neighbours(df, "k", "day", "tie", ["v"], hot_threshold=None).where("k = 1 and tie > 0").collect()]
-    assert sorted(seqs) == list(range(1, 50))
+    assert same(with_neighbours(df, "k", "day", "tie", ["v"]), [*base, "next_v", "past_v"])
+    assert same(number_within_key(df, "k", "day", [F.col("tie")], "n"), [*base, "n"])
+    assert same(count_before(df, "k", "day", [F.col("tie")], F.col("tie") == 1, "c"), [*base, "c"])

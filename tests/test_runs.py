@@ -42,12 +42,40 @@ def test_first_load_matches_history_of_that_load(spark, odd, tmp_path):
     d = Dataset(spark, odd)
     cutoff = F.lit(dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc))
     first = d.subscription_events.where(F.col("loaded_at") < cutoff)
-    table = incremental.HistoryTable(spark, str(tmp_path / "h"), d.plans, buckets=4)
+    table = incremental.HistoryTable(spark, str(tmp_path / "h"), d.plans)
     got = table.apply(first)
     expected = plan_history(valid_subscription_events(first), d.plans)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_late_files_and_repeated_loads(spark, tmp_path):
+    from patronage.operators.subscriptions import plan_history
+
+    # Made-up events: the second load was delivered late, with an older loaded_at.
+    plans = spark.createDataFrame([(0, "trial"), (1, "basic monthly"), (4, "churn")], "plan_id bigint, plan_name string")
+
+    def log(*rows):
+        made = [(str(c), str(p), dt.date(2020, 1, day), dt.datetime(2020, 2, at)) for c, p, day, at in rows]
+        return spark.createDataFrame(made, "customer_id string, plan_id string, start_date date, loaded_at timestamp")
+
+    first, late = [(1, 0, 1, 9), (1, 4, 20, 9), (2, 0, 3, 9), (2, 0, 3, 9)], [(1, 1, 8, 2)]
+    table = incremental.HistoryTable(spark, str(tmp_path / "late"), plans)
+    table.apply(log(*first))
+    got = sorted(map(tuple, table.apply(log(*late)).collect()), key=str)
+    typed = log(*first, *late).selectExpr("cast(customer_id as bigint) customer_id", "cast(plan_id as bigint) plan_id", "start_date")
+    assert got == sorted(map(tuple, plan_history(typed, plans).collect()), key=str)
+    newest = table.loads()[-1]
+    written = spark.read.parquet(f"{table.path}/history/{newest.folder}")
+    assert {r.customer_id for r in written.collect()} == {1}
+    table.apply(log(*first, *late))
+    table.apply_events(typed.withColumn("loaded_at", F.current_timestamp()), newest.load_id)
+    assert len(table.loads()) == 2
+    table.compact()
+    table.apply(log((3, 0, 5, 1)))
+    assert sorted(map(tuple, table.read().where("customer_id < 3").collect()), key=str) == got
+    assert table.read().count() == len(got) + 1
+
+
 def test_command_line_writes_a_job_result(spark, odd, tmp_path):
     from patronage.__main__ import find_job, main
 

@@ -29,3 +29,26 @@ def test_subscription_query_matches_reference_sql(spark, data_root, name, folder
     df = getattr(jobs, name)(spark, data_dir)
     assert_schema(df, SCHEMAS[name])
     assert_matches_sql(df, data_dir, reference_sql(name))
+
+
+def test_downgrades_equal_those_found_by_a_loop(spark, sf001, odd):
+    from collections import defaultdict
+    from fractions import Fraction
+
+    from patronage.plans import subscription_reports as reports
+
+    moves = {("pro monthly", "basic monthly"), ("pro annual", "basic monthly"), ("pro annual", "pro monthly")}
+    for data_dir in (sf001, odd):
+        price = {p.plan_name: p.price for p in reports.events_and_plans(spark, data_dir)[1].collect()}
+        found = defaultdict(list)
+        for r in reports.history_of(spark, data_dir).collect():
+            if (r.plan_name, r.next_plan) in moves and r.next_date.year == 2020:
+                found[r.next_date.replace(day=1), r.plan_name, r.next_plan].append(r.customer_id)
+        want = {}
+        for (month, old, new), customers in found.items():
+            monthly = [None if price[p] is None else Fraction(price[p]) / (12 if p == "pro annual" else 1) for p in (old, new)]
+            cents = None if None in monthly else 100 * len(customers) * (monthly[0] - monthly[1])
+            lost = None if cents is None else int(abs(cents) + Fraction(1, 2)) * (1 if cents >= 0 else -1)
+            want[month, old, new] = len(customers), len(set(customers)), lost
+        got = {tuple(r)[:3]: (*r[3:5], None if r[5] is None else int(r[5] * 100)) for r in reports.plan_downgrades(spark, data_dir).collect()}
+        assert got == want and want
