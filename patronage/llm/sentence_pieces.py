@@ -158,7 +158,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
         for batch in batches:
-            for part in pieces(batch, max_bytes=1 << 20):
+            for part in pieces(batch, max_bytes=1 << 18):
                 ids, lengths = own.encode(part["text"])
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(ids.astype(np.int32)))
                 restored = pc.equal(pa.array(own.decode(ids, lengths), part["text"].type), part["text"])
