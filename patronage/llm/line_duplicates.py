@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from patronage.llm.common import stored, whole_text
-from patronage.llm.groups import components, links, sharing
+from patronage.llm.groups import links, sharing
 from patronage.llm.shingles import character_runs, character_shingles, jaccard
 from patronage.llm.word_encoding import pieces
 
@@ -85,7 +85,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         sides = (texts.select(F.col("node").alias(s), F.col("line").alias(f"line_{s}")) for s in "ab")
         return pairs.join(next(sides), "a").join(next(sides), "b").mapInArrow(similar, "a long, b long").distinct()
 
-    groups = components(links(shared, signatures, BANDS, check))
+    _, groups = links(shared, check)
     grouped = lines.join(groups, "node", "left").select("doc_id", "text_hash", "at", F.coalesce("component", "node").alias("group"))
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), "text_hash", "at")
     firsts = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("group", "first")

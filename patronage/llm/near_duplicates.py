@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.common import stored, whole_text
-from patronage.llm.groups import components, links, sharing
+from patronage.llm.groups import links, sharing
 from patronage.llm.shingles import HASH_BITS, HASH_MASK, jaccard, word_shingles
 from patronage.llm.word_encoding import pieces
 
@@ -148,9 +148,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         sides = (compared.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
         return pairs.join(next(sides), "a").join(next(sides), "b").mapInArrow(similar, "a long, b long").distinct()
 
-    found = stored(links(shared, signatures, BANDS, check), "text-links")
+    found, components = links(shared, check)
     degrees = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    groups = components(found).join(degrees, "node")
+    groups = components.join(degrees, "node")
     return nodes.join(groups, "node", "left").select("doc_id", "node", F.coalesce("component", "node").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
