@@ -1,12 +1,13 @@
 """Near-duplicate documents by weighted MinHash.
 
 Documents are compared by their five-word shingles, weighted by TF-IDF, so that
-a passage that stands in many documents counts little.  Improved consistent
-weighted sampling draws shingles such that two documents draw the same one with
-a chance equal to their weighted Jaccard similarity.  Documents that agree on
-all draws of a band become candidates, and are compared in full.  For that,
-rarity counts less: in a large group of copies the shared shingles are common
-and each change is rare, and a few changes must not outweigh all the rest.
+a passage that stands in many documents counts less.  Rarity makes up only a
+part of a weight: in a large group of copies the shared shingles are common and
+each change is rare, and a few changes must not outweigh all the rest.  Improved
+consistent weighted sampling draws shingles such that two documents draw the
+same one with a chance equal to their weighted Jaccard similarity.  Documents
+that agree on all draws of a band become candidates, and are compared in full,
+by the same weights.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from patronage.llm.word_encoding import pieces
 BANDS, BAND_ROWS = 16, 4
 #: Document frequencies are counted in this many buckets: shingles that share one count together.
 FREQUENCY_BITS = 18
-#: Part of a shingle's weight that depends on its rarity when two texts are compared.
-CHECKED_RARITY = 0.2
+#: Part of a shingle's weight that depends on its rarity.
+RARITY = 0.2
 #: Bytes of text worked on at a time.
 _PIECE = 1 << 18
 
@@ -59,7 +60,7 @@ class Weights:
     frequency; a smaller one brings all weights closer together.
     """
 
-    def __init__(self, frequencies: np.ndarray, n_docs: int, rarity: float = 1.0):
+    def __init__(self, frequencies: np.ndarray, n_docs: int, rarity: float = RARITY):
         idf = np.log((1 + n_docs) / (1 + np.minimum(frequencies, n_docs))) + 0.1
         self.idf = (1 - rarity + rarity * idf / (np.log(1 + n_docs) + 0.1)).astype(np.float32)
 
@@ -119,7 +120,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("node", F.xxhash64("text"))
     nodes = stored(texts.select("doc_id", "node"), "text-nodes")
     frequencies, n_docs = document_frequencies(texts), nodes.count()
-    weigh, weigh_evenly = Weights(frequencies, n_docs), Weights(frequencies, n_docs, CHECKED_RARITY)
+    weigh = Weights(frequencies, n_docs)
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +142,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text_b", _PIECE):
-                value = jaccard(*weigh_evenly(part["text_a"]), *weigh_evenly(part["text_b"]), part.num_rows)
+                value = jaccard(*weigh(part["text_a"]), *weigh(part["text_b"]), part.num_rows)
                 yield part.select(["a", "b"]).filter(pa.array(value >= threshold))
 
     def check(pairs: DataFrame) -> DataFrame:
