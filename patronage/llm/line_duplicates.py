@@ -15,15 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from patronage.llm.common import stored, whole_text
+from patronage.llm.common import WORD, stored, whole_text
 from patronage.llm.groups import links, sharing
 from patronage.llm.shingles import character_runs, character_shingles, jaccard
 from patronage.llm.word_encoding import pieces
 
 #: Two lines with similarity 0.8 share one of the bands with a chance of 0.997.
 BANDS, BAND_ROWS = 8, 3
-#: Shorter lines are left alone.
-MIN_CHARS = 30
 #: Bytes of text worked on at a time: few enough for their arrays to stay in the cache.
 _PIECE = 1 << 15
 
@@ -45,7 +43,7 @@ def band_hashes(shingles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), F.posexplode(F.split(whole_text(), "\n")).alias("at", "line"))
-    return lines.where(F.length("line") >= MIN_CHARS).withColumn("node", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(WORD)).withColumn("node", F.xxhash64("line"))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -53,8 +51,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Lines are linked if they are equal or the Jaccard similarity of their
     shingles is ``threshold`` or more.  Of each connected group the first line
-    stays, by ``doc_id`` (null last), then number.  Documents without such
-    lines give no row.
+    stays, by ``doc_id`` (null last), then number.  Lines without a word are left
+    alone.  Documents without such lines give no row.
     """
     lines = stored(_lines(docs).drop("line"), "lines")
 
