@@ -3,7 +3,7 @@
 Patterns find candidates.  A real credential belongs to one owner, while an
 example is copied from project to project: so each value is counted by the
 repositories and owners that have it.  Long tokens that no pattern covers are
-reported too if few owners have them.  Everything is built from Spark's own
+reported too if few owners and repositories have them.  Everything is built from Spark's own
 functions.
 """
 
@@ -22,8 +22,8 @@ PATTERNS = [
 ]
 #: Long tokens with letters and digits, whatever stands around them.
 LONG_TOKEN = ("long", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", 0, 20)
-#: A value that more owners have is an example.
-MAX_OWNERS = 2
+#: A value that more owners have is an example, and so is one in more repositories, whoever owns them.
+MAX_OWNERS, MAX_REPOSITORIES = 2, 10
 
 
 def _found(kind: int, pattern: str, group: int, least: int, quick: str) -> Column:
@@ -42,15 +42,16 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
+def secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """The credentials in each text.
 
     Returns ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the matches of
     each pattern; ``base_sha256``, a digest of where they are; ``spans``, those
-    and the long tokens of few owners, as kind:start:end in characters, end
-    exclusive; and ``n_live`` and ``n_examples``, the spans whose value at most
-    ``max_owners`` owners have, and the others.  ``repository`` and ``owner``
-    name the columns to count by; null counts as one owner.  Null texts are
+    and the long tokens that aren't examples, as kind:start:end in characters,
+    end exclusive; and ``n_live`` and ``n_examples``, the spans whose value at
+    most ``max_owners`` owners have in at most ``max_repositories``
+    repositories, and the others.  ``repository`` and ``owner`` name the columns
+    to count by; null counts as one.  Null texts are
     empty.  Each row of ``docs`` gives a row, and other columns are ignored.
     """
     texts = docs.select("doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"), whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text", "repository", "owner"))
@@ -74,7 +75,7 @@ def secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
 
     by_owner = spans.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("n"))
     owners = by_owner.groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories"))
-    judged = spans.join(owners, "value").withColumn("live", F.col("n_owners") <= max_owners).where(base | F.col("live"))
+    judged = spans.join(owners, "value").withColumn("live", (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)).where(base | F.col("live"))
     span = F.struct("start", "kind", "end")
     listed = judged.groupBy("doc_id", "text_hash").agg(
         *(F.count(F.when(F.col("kind") == k, 1)).alias(f"n_{name}") for k, (name, *_) in enumerate(PATTERNS)),
