@@ -5,7 +5,8 @@ short string.  Equal strings have equal samples, so only stretches of text
 around equal samples can hold repeats, and only those meet.  A stretch that
 comes up again as a whole is repeated for certain.  The others are compared by
 their suffixes, those around very common samples in parts by where the sample
-stands in the string.  Suffixes are sorted with a merge sort that compares two suffixes
+stands in the string.  Where even such a part would hold too many, each string
+is counted by its digest instead, so no task holds a whole group.  Suffixes are sorted with a merge sort that compares two suffixes
 by the length they share, found by binary search on polynomial prefix hashes;
 neighbours that share ``length`` bytes are repeats.
 """
@@ -201,8 +202,20 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     # part have all bytes around the sample in common but the outermost, and only meet where these are equal.
     places = length - SAMPLE + 1
     parted = distinct.join(mixed.select("sample", F.greatest(F.lit(1), F.least(F.lit(places), F.floor(places * PART_STRETCHES / F.col("m")))).cast("int").alias("width")), "sample")
-    wanted = parted.groupBy("node").agg(F.collect_list(F.struct("sample", "start", "n", "k", "lead", "width")).alias("wanted"))
-    parts = texts.select("node", "text").join(wanted, "node").select("node", "text", F.explode("wanted").alias("w")).select("node", "text", "w.*")
+    parted = stored(parted, "parted-stretches")
+
+    def with_text(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy("node").agg(F.collect_list(F.struct("sample", "start", "n", "k", "lead", "width")).alias("wanted"))
+        return texts.select("node", "text").join(wanted, "node").select("node", "text", F.explode("wanted").alias("w")).select("node", "text", "w.*")
+
+    # Parts of one place hold equal strings only: these are counted, and never brought together.
+    single = with_text(parted.where("width = 1")).select("node", "text", "k", F.explode(F.expr("sequence(start, start + n - 1)")).alias("start"))
+    digest = F.unhex(F.sha2(F.substring(F.col("text"), F.col("start") + 1, F.lit(length)), 256))
+    strings = stored(single.select("node", "start", "k", digest.alias("string")).dropDuplicates(["node", "start"]), "common-strings")
+    several = strings.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
+    counted = strings.where("k = 1").join(several, "string").select("node", "start", F.lit(1).alias("n"))
+
+    parts = with_text(parted.where("width > 1"))
     parts = parts.withColumn("part", F.explode(F.expr("sequence(int((lead - n + 1) div width), int(lead div width))")))
     low, high = F.col("part") * F.col("width"), F.least(F.col("part") * F.col("width") + F.col("width") - 1, F.lit(places - 1))
     last, first = F.greatest(low, F.col("lead") - F.col("n") + 1), F.least(high, F.col("lead"))
@@ -235,7 +248,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             yield done(pa.Table.from_batches(held))
 
     partly = contexts.repartition("sample").sortWithinPartitions("sample").mapInArrow(compare, "node long, start int, n int")
-    spans = whole.unionAll(certain).unionAll(partly).groupBy("node", "start").agg(F.max("n").alias("n"))
+    spans = whole.unionAll(certain).unionAll(counted).unionAll(partly).groupBy("node", "start").agg(F.max("n").alias("n"))
     spans = stored(spans.groupBy("node").agg(F.collect_list(F.struct("start", "n")).alias("spans")), "repeated-spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

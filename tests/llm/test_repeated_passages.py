@@ -52,3 +52,20 @@ def test_same_bytes_go_as_in_a_plain_search(spark, monkeypatch, length, part_str
     want = sorted(by_hand([(t or "").encode() for t in texts], length))
     assert sorted(tuple(r)[1:5] for r in rp.without_repeats(docs, length).collect()) == want
     assert rp.without_repeats(docs.limit(0), length).count() == 0
+
+
+def test_no_task_holds_all_copies_of_a_very_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(rp, "PART_STRETCHES", 1)
+    compare = rp.repeats
+
+    def bounded(samples, contexts, length):
+        assert np.unique(samples, return_counts=True)[1].max(initial=0) < 100
+        return compare(samples, contexts, length)
+
+    monkeypatch.setattr(rp, "repeats", bounded)
+    rng = random.Random(9)
+    passage, *around = ("".join(rng.choices("abcdefgh ", k=n)) for n in [230] + [120] * 800)
+    texts = [a + passage + b for a, b in zip(around[::2], around[1::2], strict=True)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    want = sorted(by_hand([t.encode() for t in texts], 200))
+    assert sorted(tuple(r)[1:5] for r in rp.without_repeats(docs, 200).collect()) == want
