@@ -27,10 +27,10 @@ def test_run_subscription_reports_counts_each_written_report(spark, odd):
 
 
 def test_incremental_history_equals_full_rebuild(spark, odd):
-    df = incremental.refresh_plan_history_incremental(spark, odd, buckets=8)
+    df = incremental.refresh_plan_history_incremental(spark, odd)
     assert_matches_sql(df, odd, reference_sql("plan_history"))
     # A rerun applies nothing new and leaves the same table.
-    again = incremental.refresh_plan_history_incremental(spark, odd, buckets=8)
+    again = incremental.refresh_plan_history_incremental(spark, odd)
     assert again.count() == df.count()
 
 

@@ -98,7 +98,7 @@ def test_monthly_trial_starts_stream_resumes_to_batch_result(spark, staged, tmp_
 
 def test_plan_history_stream_resumes_to_batch_result(spark, staged, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    _interrupted(lambda *a, **k: J.start_plan_history(*a, buckets=8, **k), spark, staged, out, ckpt)
+    _interrupted(J.start_plan_history, spark, staged, out, ckpt)
     d = Dataset(spark, staged)
     got = spark.read.parquet(out + "/history").select(*S.HISTORY_COLUMNS)
     valid = loaders.valid_subscription_events(d.subscription_events)
