@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import line_duplicates, mixing, near_duplicates, quality, repeated_passages, secrets, sentence_pieces, token_files, toxicity, vector_search
+from patronage.llm import line_duplicates, mixing, near_duplicates, quality, repeated_passages, secrets, sentence_pieces, token_files, toxicity, vector_search, whitening
 from patronage.llm.common import table
 from patronage.session import output_root
 
@@ -81,3 +81,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that the corpus has twice."""
     return repeated_passages.without_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight principal components of every embedding, at unit variance."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
