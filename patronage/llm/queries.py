@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import line_duplicates, mixing, near_duplicates, quality, repeated_passages, secrets, sentence_pieces, token_files, toxicity, vector_search, whitening
+from patronage.llm import lexical_search, line_duplicates, mixing, near_duplicates, quality, repeated_passages, secrets, sentence_pieces, token_files, toxicity, vector_search, web_archive, whitening
 from patronage.llm.common import table
 from patronage.session import output_root
 
@@ -86,3 +86,18 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eight principal components of every embedding, at unit variance."""
     return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, then look each address up and read its records back."""
+    out_dir = f"{output_root(spark)}/web_archive/{uuid.uuid4().hex}"
+    pages = table(spark, data_dir, "pages")
+    index = web_archive.write_index(web_archive.write_archives(pages, out_dir), out_dir)
+    captures = web_archive.find_captures(pages.select(web_archive.url_key(F.col("url")).alias("key")), index, out_dir)
+    found = web_archive.read_pages(captures, out_dir, payloads=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents whose words match each benchmark item best."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
