@@ -16,12 +16,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import in_year, month_index, money, month_start
 from patronage.operators.relational import number_within_key, small_dimension
-from patronage.operators.subscriptions import BASIC_MONTHLY, CHURN, HISTORY_COLUMNS, PRO_ANNUAL, PRO_MONTHLY, REPORT_YEAR
+from patronage.operators.subscriptions import BASIC_MONTHLY, CHURN, HISTORY_COLUMNS, PRO_ANNUAL, PRO_MONTHLY, REPORT_YEAR, plan_history
 
 # Months between payments of each paid plan.
 BILLING_STEPS: Mapping[str, int] = {BASIC_MONTHLY: 1, PRO_MONTHLY: 1, PRO_ANNUAL: 12}
@@ -87,7 +87,7 @@ def _payment_numbers(base: Column, step: Column, year: int) -> tuple[Column, Col
     return lo, hi
 
 
-def payment_schedule(
+def payments_of_year(
     history: DataFrame,
     plans: DataFrame,
     year: int = REPORT_YEAR,
@@ -99,8 +99,7 @@ def payment_schedule(
     :func:`opening_charges`' amount; each later one is the previous date plus
     one step in calendar months, clamped to the month's end, so days drift
     (Jan 31, Feb 29, Mar 29) and never recover.  A payment exists while it is
-    before the next plan change.  ``payment_order`` numbers each customer's
-    payments of the year by date, then plan id, then amount descending.
+    before the next plan change.
 
     The drifting day of payment ``k`` equals the smallest clamped day of
     ``add_months(start, j * step)`` over ``j <= k``, which stops changing
@@ -122,7 +121,22 @@ def payment_schedule(
         & in_year(F.col("payment_date"), year)
     )
     amount = F.when(k == 0, F.col("amount")).otherwise(money(F.col("price")))
-    return _number_payments(kept.withColumn("amount", amount))
+    return kept.select("customer_id", "plan_id", "plan_name", "payment_date", amount.alias("amount"))
+
+
+def payment_schedule(
+    history: DataFrame,
+    plans: DataFrame,
+    year: int = REPORT_YEAR,
+    steps: Mapping[str, int] = BILLING_STEPS,
+) -> DataFrame:
+    """:func:`payments_of_year` with ``payment_order``: each customer's payments
+    numbered by date, then plan id, then amount descending.
+
+    Numbering shuffles all payments by customer; reports that only add them up
+    take :func:`payments_of_year`.
+    """
+    return _number_payments(payments_of_year(history, plans, year, steps))
 
 
 def payment_schedule_stated_rules(
@@ -239,3 +253,58 @@ def reactivation_revenue(history: DataFrame, payments: DataFrame, churn_plan: st
         F.sum("amount").cast("decimal(20,2)").alias("amount"),
         F.sum(after_return).cast("decimal(20,2)").alias("amount_after_return"),
     )
+
+
+def earned_revenue_by_month(payments: DataFrame, first_month: dt.date, last_month: dt.date, steps: Mapping[str, int] = BILLING_STEPS) -> DataFrame:
+    """Revenue billed, earned and still deferred at the end of each month.
+
+    A payment pays for the days up to its next date, one step of its plan later,
+    and is earned in equal parts on each of them.  Payments are first added up by
+    day and plan; what is left of them is spread over the months that they
+    overlap, so no row is made for a day.  ``payments`` has all payments from
+    ``first_month`` on.
+    """
+    daily = payments.groupBy("payment_date", "plan_name").agg(F.sum("amount").alias("amount")).where(F.col("amount").isNotNull())
+    start = F.col("payment_date")
+    covered = daily.withColumn("_end", F.add_months(start, _step(steps)))
+    months = F.explode(F.sequence(month_start(start), month_start(F.date_sub("_end", 1)), F.expr("interval 1 month")))
+    spread = covered.withColumn("month", months)
+    overlap = F.datediff(F.least("_end", F.add_months("month", 1)), F.greatest(start, "month"))
+    parts = spread.select(
+        "month",
+        F.when(month_start(start) == F.col("month"), F.col("amount")).alias("billed"),
+        (F.col("amount").cast("double") * overlap / F.datediff("_end", start)).alias("earned"),
+    )
+    calendar = payments.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first_month), F.lit(last_month), F.expr("interval 1 month"))).alias("month"))
+    by_month = parts.groupBy("month").agg(F.sum("billed").alias("billed"), F.sum("earned").alias("earned"))
+    every = calendar.join(by_month, "month", "left").select(
+        "month", F.coalesce("billed", F.lit(0)).cast("decimal(20,2)").alias("billed"), F.coalesce("earned", F.lit(0.0)).alias("earned")
+    )
+    # One row a month: a single task can add them up.
+    so_far = Window.orderBy("month")
+    return every.withColumn("deferred", F.sum("billed").over(so_far).cast("double") - F.sum("earned").over(so_far))
+
+
+def _paid(payments: DataFrame, suffix: str) -> DataFrame:
+    return payments.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias(f"payments_{suffix}"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(20,2)").alias(f"amount_{suffix}")
+    )
+
+
+def double_billed_customers(events: DataFrame, plans: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """Customers billed otherwise than they would be if the log had each plan change once.
+
+    Events equal in customer, plan and day are one change.  Only customers with a
+    repeated change can differ, so both billing runs cover just those.
+    """
+    changes = ["customer_id", "plan_id", "start_date"]
+    repeated = events.groupBy(*changes).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("customer_id").distinct()
+    logged = events.select(*changes).join(repeated, "customer_id", "left_semi")
+    billed = _paid(payments_of_year(plan_history(logged, plans), plans, year), "billed")
+    due = _paid(payments_of_year(plan_history(logged.distinct(), plans), plans, year), "due")
+    none = {"payments_billed": 0, "payments_due": 0, "amount_billed": 0, "amount_due": 0}
+    both = billed.join(due, "customer_id", "full").fillna(none)
+    refund = (F.col("amount_billed") - F.col("amount_due")).cast("decimal(20,2)")
+    return both.where(F.col("amount_billed") != F.col("amount_due")).select(
+        "customer_id", "payments_billed", "payments_due", "amount_billed", "amount_due", refund.alias("refund")
+    )

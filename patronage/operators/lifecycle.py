@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import as_date, month_index, month_start, percent_tenths, ratio_decimal, units_to_decimal
-from patronage.operators.relational import in_force
+from patronage.operators.relational import in_force, small_dimension
 from patronage.operators.subscriptions import BASIC_MONTHLY, CHURN, PRO_ANNUAL, PRO_MONTHLY, REPORT_YEAR, SNAPSHOT_DATE, TRIAL
 
 PAID_PLANS = (BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL)
@@ -155,3 +155,33 @@ def churn_by_trial_month(history: DataFrame, trial_plan: str = TRIAL, churn_plan
     return monthly.withColumn(
         "churn_percent", units_to_decimal(percent_tenths(F.col("churned_after_trial"), F.col("trials")), 1)
     )
+
+
+def paid_survival_curve(events: DataFrame, plans: DataFrame, until: dt.date | str = RETENTION_HORIZON) -> DataFrame:
+    """The chance to stay a subscriber for a number of days after first paying, by first paid plan.
+
+    A customer's paid life begins with their first paid plan and ends with the
+    first churn after it; customers who are still there on ``until`` count as long
+    as they have been seen (the Kaplan-Meier estimate).  One row per plan and
+    length at which someone left: ``at_risk`` stayed at least that long,
+    ``churned`` left then, and ``survival`` is the share expected to stay longer.
+
+    Each customer becomes one row with a length.  Lengths are counted, and running
+    sums over the counts give those at risk.
+    """
+    day = as_date(until)
+    names = small_dimension(plans.select("plan_id", "plan_name"))
+    changes = events.where(F.col("customer_id").isNotNull() & (F.col("start_date") <= day)).join(names, "plan_id")
+    place = F.struct("start_date", "plan_id")
+    began = changes.where(F.col("plan_name").isin(*PAID_PLANS)).groupBy("customer_id").agg(F.min(F.struct("start_date", "plan_id", "plan_name")).alias("begin"))
+    left = changes.where(F.col("plan_name") == CHURN).select("customer_id", place.alias("left")).distinct()
+    after = F.when(F.col("left") > F.struct("begin.start_date", "begin.plan_id"), F.col("left.start_date"))
+    lives = began.join(left, "customer_id", "left").groupBy("customer_id").agg(F.first("begin").alias("begin"), F.min(after).alias("end"))
+    counts = lives.groupBy(
+        F.col("begin.plan_name").alias("first_plan"), F.datediff(F.coalesce("end", day), "begin.start_date").alias("days")
+    ).agg(F.count(F.lit(1)).alias("lives"), F.count("end").alias("churned"))
+    longest_first = Window.partitionBy("first_plan").orderBy(F.desc("days"))
+    leaving = counts.withColumn("at_risk", F.sum("lives").over(longest_first)).where(F.col("churned") > 0)
+    shorter = Window.partitionBy("first_plan").orderBy("days")
+    survival = F.product(1 - F.col("churned") / F.col("at_risk")).over(shorter)
+    return leaving.select("first_plan", "days", "at_risk", "churned", survival.alias("survival"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import as_date, join_names, label_or, sorted_distinct_join
-from patronage.operators.relational import repeat_rows, small_dimension
+from patronage.operators.relational import small_dimension
 
 NOT_MEMBER = "not member"
 
@@ -38,8 +38,7 @@ def daily_units(purchases: DataFrame) -> DataFrame:
     """Compact purchases to ``(customer_id, order_date, product_id, units)``.
 
     Rows without a customer are dropped.  ``units`` counts identical rows, so
-    no purchase is lost; :func:`patronage.operators.relational.repeat_rows`
-    restores them where an operator must return one row per unit.
+    no purchase is lost.
     """
     return (
         purchases.where(F.col("customer_id").isNotNull())
@@ -190,18 +189,18 @@ def first_purchase_as_member(purchases: DataFrame, menu: DataFrame, members: Dat
     Repeated units stay separate rows; a NULL name reads ``not member``.
     Customers without such a purchase, members included, get one ``not
     member`` row.
+
+    The first day comes from distinct products a day.  Purchases are then looked
+    up by customer, day and product, so those of one card are spread over tasks.
     """
-    qualifying = _member_days(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
+    keys = ["customer_id", "order_date", "product_id"]
+    bought = purchases.where(F.col("customer_id").isNotNull()).select(*keys)
+    daily = _priced(bought.distinct(), menu).join(_enrolled(members), "customer_id").where(F.col("order_date") >= F.col("join_date"))
     first_day = F.min("order_date").over(Window.partitionBy("customer_id"))
-    firsts = (
-        qualifying.withColumn("_first", first_day)
-        .where(F.col("order_date") == F.col("_first"))
-        .select("customer_id", F.coalesce("product_name", F.lit(NOT_MEMBER)).alias("first_product"), "units")
-    )
-    rows = repeat_rows(firsts, "units")
-    return _customers(purchases).join(rows, "customer_id", "left").select(
-        "customer_id", F.coalesce("first_product", F.lit(NOT_MEMBER)).alias("first_product")
-    )
+    firsts = daily.withColumn("_first", first_day).where(F.col("order_date") == F.col("_first")).select(*keys, "product_name")
+    rows = bought.join(firsts, keys).select("customer_id", F.coalesce("product_name", F.lit(NOT_MEMBER)).alias("first_product"))
+    others = _customers(purchases).join(firsts.select("customer_id").distinct(), "customer_id", "left_anti")
+    return rows.unionByName(others.withColumn("first_product", F.lit(NOT_MEMBER)))
 
 
 def _before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from patronage.operators import lifecycle as LC
 from patronage.operators import loyalty as L
 from patronage.operators import loyalty_insights as LI
 from patronage.plans.storage import write_table
-from patronage.plans.subscription_reports import history_of
+from patronage.plans.subscription_reports import events_and_plans, history_of
 from patronage.session import checkpoint_root, job_dir
 from patronage.sources.tables import Dataset
 
@@ -42,6 +42,11 @@ def churn_by_trial_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return LC.churn_by_trial_month(history_of(spark, data_dir))
 
 
+def paid_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a subscriber is to stay a number of days after first paying."""
+    return LC.paid_survival_curve(*events_and_plans(spark, data_dir))
+
+
 def member_enrolment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Dataset(spark, data_dir)
     return LI.member_enrolment_by_month(d.members, d.purchases)

@@ -105,21 +105,21 @@ def append_online_orders(orders: DataFrame, table_path: str) -> DataFrame:
 def merge_online_orders_into_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase table with the units of online orders, each order once.
 
-    Purchases are written anew.  Units of online orders are kept in a table of
-    their own, which only ever grows: a delivery with nothing but new orders
-    leaves the earlier ones in place.  Orders with an unparseable token or
+    The table has a folder for each channel.  Restaurant purchases are written
+    anew.  Units of online orders only ever grow: a delivery with nothing but new
+    orders leaves the earlier ones in place.  Orders with an unparseable token or
     invalid JSON are listed in a quarantine table.
     """
     d = Dataset(spark, data_dir)
-    base = d.purchases.select(
-        "customer_id", "order_date", "product_id", "loaded_at", F.lit(None).cast("string").alias("order_ref")
-    )
-    purchases = write_table(base, job_dir(spark, "purchases_merged", data_dir))
+    restaurant = oo.without_order_ref(d.purchases)
+    merged = job_dir(spark, "purchases_merged", data_dir)
+    write_table(restaurant, f"{merged}/channel=restaurant")
     write_table(oo.unparseable_orders(d.online_orders), job_dir(spark, "online_orders_quarantine", data_dir))
-    units = job_dir(spark, "online_order_units", data_dir)
+    units = f"{merged}/channel=online"
     if not table_exists(spark, units):
-        write_table(base.limit(0), units)
-    return purchases.unionByName(append_online_orders(d.online_orders, units))
+        write_table(restaurant.limit(0), units)
+    append_online_orders(d.online_orders, units)
+    return spark.read.parquet(merged).select(*restaurant.columns)
 
 
 __all__ = [

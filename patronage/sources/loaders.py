@@ -93,3 +93,20 @@ def quarantined_purchases(raw: DataFrame) -> DataFrame:
     """Purchase rows missing a key field, with the first missing field as reason."""
     reason = _first_null_reason(PURCHASE_KEYS)
     return raw.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def unified_customer_id(raw: Column) -> Column:
+    """A loyalty card id without spaces around it and in upper case; NULL if nothing is left."""
+    return F.nullif(F.upper(F.trim(raw)), F.lit(""))
+
+
+def with_unified_ids(purchases: DataFrame) -> DataFrame:
+    """Purchase rows with repaired customer ids; every row stays, other columns as they are."""
+    return purchases.select(unified_customer_id(F.col("customer_id")).alias("customer_id"), "order_date", "product_id", "loaded_at")
+
+
+def changed_customer_ids(purchases: DataFrame) -> DataFrame:
+    """Every different id that the repair changes: ``raw_id``, ``customer_id`` and its ``rows``."""
+    counts = purchases.groupBy(F.col("customer_id").alias("raw_id")).agg(F.count(F.lit(1)).alias("rows"))
+    repaired = counts.select("raw_id", unified_customer_id(F.col("raw_id")).alias("customer_id"), "rows")
+    return repaired.where(~F.col("raw_id").eqNullSafe(F.col("customer_id")))

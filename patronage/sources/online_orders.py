@@ -95,6 +95,16 @@ def order_units(copies: DataFrame) -> DataFrame:
     return units.join(head, "order_ref").select("position", *UNIT_COLUMNS)
 
 
+def without_order_ref(purchases: DataFrame) -> DataFrame:
+    """Restaurant purchases in the columns of :data:`UNIT_COLUMNS`."""
+    return purchases.select("customer_id", "order_date", "product_id", "loaded_at", F.lit(None).cast("string").alias("order_ref"))
+
+
+def purchases_of_both_channels(purchases: DataFrame, orders: DataFrame) -> DataFrame:
+    """Restaurant purchases and the units of each online order, without writing them."""
+    return without_order_ref(purchases).unionByName(order_units(chosen_copies(orders)).select(*UNIT_COLUMNS))
+
+
 def unparseable_orders(orders: DataFrame) -> DataFrame:
     """Orders with a token that is not an integer or a ``product_json`` that is not a JSON array."""
     bad_tokens = (

@@ -229,51 +229,58 @@ UNIT_STREAM_COLUMNS = ["order_ref", "position", "customer_id", "order_date", "pr
 
 
 REF_BUCKETS = 64
+_COPY = ["loaded_at", "channel", "product_list", "product_json"]
+
+
+def _replace_batch(df: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
+    """Write a micro-batch's rows of a table, in place of those that an earlier try of it wrote."""
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch_id").parquet(path)
 
 
 def _emit_order_units(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
-    refs_path, units_path = out + "/emitted_refs", out + "/units"
+    refs_path = out + "/emitted_refs"
     ref_bucket = F.pmod(F.xxhash64("order_ref"), F.lit(REF_BUCKETS)).cast("int")
-    copies = oo.chosen_copies(batch).withColumn("ref_bucket", ref_bucket).checkpoint(eager=True)
+    copies = oo.chosen_copies(batch).withColumns({"ref_bucket": ref_bucket, "copy": F.struct(*_COPY)}).checkpoint(eager=True)
     if table_exists(spark, refs_path):
         touched = [r["ref_bucket"] for r in copies.select("ref_bucket").distinct().collect()]
-        earlier = (
-            spark.read.parquet(refs_path)
-            .where(F.col("ref_bucket").isin(touched) & (F.col("batch_id") < batch_id))
-            .select("order_ref")
-        )
-        copies = copies.join(earlier, "order_ref", "left_anti")
-    copies = copies.checkpoint(eager=True)
-    units = oo.order_units(copies.drop("ref_bucket")).select(*UNIT_STREAM_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    units.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(units_path)
-    refs = copies.select("order_ref", "ref_bucket").withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (
-        refs.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ref_bucket", "batch_id")
-        .parquet(refs_path)
-    )
+        earlier = spark.read.parquet(refs_path).where(F.col("ref_bucket").isin(touched) & (F.col("batch_id") < batch_id))
+        # An order is emitted again only with a better copy, so its newest one is the one to beat.
+        emitted = earlier.groupBy("order_ref").agg(F.max("batch_id").alias("emitted_in"), F.min("copy").alias("emitted_copy"))
+        copies = copies.join(emitted, "order_ref", "left").where(F.col("emitted_in").isNull() | (F.col("copy") < F.col("emitted_copy"))).checkpoint(eager=True)
+        replaced = copies.where(F.col("emitted_in").isNotNull()).select("order_ref", "emitted_in")
+        _replace_batch(replaced, batch_id, out + "/replaced")
+    _replace_batch(oo.order_units(copies).select(*UNIT_STREAM_COLUMNS), batch_id, out + "/units")
+    _replace_batch(copies.select("order_ref", "copy", "ref_bucket"), batch_id, refs_path, "ref_bucket")
 
 
 def start_online_order_units(spark: SparkSession, data_dir: str, out: str, checkpoint: str, files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
     """Turn arriving online orders into purchase units, once per order across restarts.
 
-    Emitted order references are kept in a table partitioned by a hash bucket
-    of the reference and by batch id; each batch reads only the buckets its
-    references fall in, skips references emitted by earlier batches and,
-    within the batch, keeps the earliest copy.  A replayed batch overwrites
-    its own partitions.  Files must land in arrival order (as a file stream
-    reads them by modification time), so an order's earliest copy is seen
-    first.
+    The chosen copy of each order is kept in a table partitioned by a hash bucket
+    of its reference and by batch id; each batch reads only the buckets its
+    references fall in.  An order that was emitted before is skipped, unless the
+    new copy is a better one: then its units are emitted too, and the earlier ones
+    are listed as replaced, for :func:`read_online_order_units` to leave out.  A
+    replayed batch overwrites its own partitions.
     """
     orders = stream_table(spark, data_dir, "online_orders", files_per_batch)
     return _start(orders, "online_order_units", checkpoint, lambda batch, batch_id: _emit_order_units(spark, batch, batch_id, out), mode="append", once=once)
 
 
+def read_online_order_units(spark: SparkSession, out: str) -> DataFrame:
+    """The units of each order's chosen copy, of all copies that have arrived."""
+    units = spark.read.parquet(out + "/units")
+    if table_exists(spark, out + "/replaced"):
+        replaced = spark.read.parquet(out + "/replaced").select("order_ref", F.col("emitted_in").alias("batch_id"))
+        units = units.join(replaced, ["order_ref", "batch_id"], "left_anti")
+    return units.select(*UNIT_STREAM_COLUMNS)
+
+
 def stream_online_order_units(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "stream_online_order_units", data_dir)
     _run(start_online_order_units(spark, data_dir, out, progress_dir(spark, "stream_online_order_units", data_dir)))
-    return spark.read.parquet(out + "/units").select(*UNIT_STREAM_COLUMNS)
+    return read_online_order_units(spark, out)
 
 
 # --- arrival monitoring -----------------------------------------------------------------------

@@ -17,8 +17,6 @@ SCHEMAS = {
     "churn_by_trial_month": "month date, trials bigint, churned_after_trial bigint, no_successor bigint, "
     "churn_percent decimal(10,1)",
     "member_enrolment_by_month": "month date, new_members bigint, buying_members bigint",
-    "customer_profile": "customer_id string, units bigint, known_units bigint, spend bigint, visit_days bigint, "
-    "first_order_date date, last_order_date date, is_member boolean, join_date date, points bigint",
     "monthly_product_revenue": "month date, product_id bigint, product_name string, units bigint, revenue bigint",
     "spend_around_enrolment": "customer_id string, join_date date, units_before bigint, units_after bigint, "
     "spend_before bigint, spend_after bigint, visit_days_before bigint, visit_days_after bigint",

@@ -15,7 +15,6 @@ SCHEMAS = {
     "last_purchase_before_joining": "customer_id string, last_product string",
     "spend_before_joining": "customer_id string, total_items string, total_spending string",
     "purchase_ledger": "customer_id string, order_date date, product_name string, price int, member string",
-    "ranked_purchase_ledger": "customer_id string, order_date date, product_name string, price int, member string, ranking bigint",
 }
 
 

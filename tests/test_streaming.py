@@ -1,5 +1,6 @@
 """Streams stopped part-way and resumed from their checkpoint end equal to the batch result."""
 
+import datetime as dt
 import os
 import time
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from patronage.operators import loyalty as L
 from patronage.operators import subscriptions as S
 from patronage.operators.loyalty_insights import late_purchase_arrivals
+from patronage.plans.incremental import HistoryTable
 from patronage.sources import loaders
 from patronage.sources import online_orders as oo
 from patronage.sources.tables import Dataset, read_table
@@ -100,7 +102,7 @@ def test_plan_history_stream_resumes_to_batch_result(spark, staged, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     _interrupted(J.start_plan_history, spark, staged, out, ckpt)
     d = Dataset(spark, staged)
-    got = spark.read.parquet(out + "/history").select(*S.HISTORY_COLUMNS)
+    got = HistoryTable(spark, out, d.plans).read()
     valid = loaders.valid_subscription_events(d.subscription_events)
     _same(got, S.plan_history(valid, d.plans))
     arrivals = spark.read.parquet(out + "/arrivals").agg(F.sum("rows")).first()[0]
@@ -112,7 +114,28 @@ def test_online_order_units_stream_emits_each_order_once(spark, staged, tmp_path
     _interrupted(J.start_online_order_units, spark, staged, out, ckpt)
     d = Dataset(spark, staged)
     expected = oo.order_units(oo.chosen_copies(d.online_orders)).select(*J.UNIT_STREAM_COLUMNS)
-    _same(spark.read.parquet(out + "/units").select(*J.UNIT_STREAM_COLUMNS), expected)
+    _same(J.read_online_order_units(spark, out), expected)
+
+
+def test_a_better_copy_in_a_later_batch_replaces_the_units_of_an_order(spark, tmp_path):
+    # Made-up deliveries: two copies of one order with equal arrival times, an earlier one, and a worse one.
+    schema = read_table(spark, os.environ["TEST_DATA_DIR"] + "/odd", "online_orders").schema
+    early, late, day = dt.datetime(2020, 5, 1), dt.datetime(2020, 5, 2), dt.date(2020, 5, 1)
+
+    def order(ref, products, loaded):
+        values = {"order_ref": ref, "order_date": day, "channel": "kiosk", "product_list": products, "loaded_at": loaded}
+        return tuple(values.get(name) for name in schema.names)
+
+    batches = [[order("a", "7,8", late), order("b", "1", early)], [order("a", "5", late), order("b", "2", late)], [order("a", "9,9,9", early)], [order("a", "1", late)]]
+    expected = [{"a": [7, 8], "b": [1]}, {"a": [5], "b": [1]}, {"a": [9, 9, 9], "b": [1]}, {"a": [9, 9, 9], "b": [1]}]
+    out = str(tmp_path / "out")
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # a repeated batch changes nothing
+            J._emit_order_units(spark, spark.createDataFrame(rows, schema), i, out)
+        got = {}
+        for r in J.read_online_order_units(spark, out).orderBy("position").collect():
+            got.setdefault(r.order_ref, []).append(r.product_id)
+        assert got == expected[i]
 
 
 def test_late_purchase_arrivals_stream_resumes_to_batch_result(spark, staged, tmp_path):
