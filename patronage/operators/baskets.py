@@ -34,12 +34,13 @@ def _on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def _pair_counts(sets: DataFrame) -> DataFrame:
     """How many sets hold both ``a`` and ``b``, for ``a <= b``; equal ones count the sets with that product.
 
-    ``sets`` has an array of distinct ``products``.  A pair of nulls counts all sets.
+    ``sets`` has an array of distinct ``products``.  ``firsts`` counts the sets
+    that ``a`` comes first in, so its sum is the number of sets.
     """
-    ordered = F.array_sort("products")
-    pairs = F.flatten(F.transform(ordered, lambda a, i: F.transform(F.slice(ordered, i + 1, F.size(ordered)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    every = F.array(F.struct(F.lit(None).cast("long").alias("a"), F.lit(None).cast("long").alias("b")))
-    return sets.select(F.explode(F.concat(pairs, every)).alias("p")).groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("n"))
+    placed = sets.select(F.array_sort("products").alias("products")).select("products", F.posexplode("products").alias("i", "a"))
+    pairs = placed.select("i", "a", F.explode(F.slice("products", F.col("i") + 1, F.size("products"))).alias("b"))
+    first = F.when((F.col("i") == 0) & (F.col("a") == F.col("b")), 1)
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.count(first).alias("firsts"))
 
 
 def basket_key() -> list[Column]:
@@ -48,20 +49,27 @@ def basket_key() -> list[Column]:
     return [F.col("order_ref"), F.when(in_restaurant, F.col("customer_id")).alias("customer_id"), F.when(in_restaurant, F.col("order_date")).alias("order_date")]
 
 
-def products_bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Every two products that share a basket, and how much more often than chance (``lift``).
+def basket_pairs(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """How many baskets hold each two products of the menu, as ``a``, ``b``, ``n`` and ``firsts``.
 
     ``purchases`` has units of both channels, with an ``order_ref`` for online
     ones.  Restaurant rows without a customer or a day belong to no basket.
     """
     placed = purchases.where(F.col("order_ref").isNotNull() | (F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()))
-    baskets = _on_menu(placed, menu).groupBy(*basket_key()).agg(F.collect_set("product_id").alias("products"))
-    counts = _pair_counts(baskets)
+    return _pair_counts(_on_menu(placed, menu).groupBy(*basket_key()).agg(F.collect_set("product_id").alias("products")))
+
+
+def products_bought_together(counts: DataFrame) -> DataFrame:
+    """Every two products that share a basket, and how much more often than chance (``lift``).
+
+    ``counts`` is the stored result of :func:`basket_pairs`, which is read
+    several times.
+    """
     single = counts.where(F.col("a") == F.col("b"))
     of_a = single.select(F.col("a").alias("product_a"), F.col("n").alias("baskets_a"))
     of_b = single.select(F.col("b").alias("product_b"), F.col("n").alias("baskets_b"))
     together = counts.where(F.col("a") < F.col("b")).select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("n").alias("baskets_together"))
-    all_baskets = counts.where(F.col("a").isNull()).select("n").scalar()
+    all_baskets = counts.agg(F.sum("firsts")).scalar()
     lift = F.col("baskets_together").cast("double") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     joined = together.join(of_a, "product_a").join(of_b, "product_b")
     return joined.select("product_a", "product_b", "baskets_together", "baskets_a", "baskets_b", lift.alias("lift"))
@@ -77,7 +85,7 @@ def split_by_day(purchases: DataFrame, menu: DataFrame, until: dt.date | str = L
 def product_links(past: DataFrame, menu_ids: np.ndarray) -> np.ndarray:
     """For each product (row), the share of its customers who also bought each other one (column)."""
     sets = past.groupBy("customer_id").agg(F.collect_list("product_id").alias("products"))
-    counts = _pair_counts(sets).where(F.col("a").isNotNull()).toArrow()
+    counts = _pair_counts(sets).toArrow()
     a, b, n = (counts[c].to_numpy() for c in ("a", "b", "n"))
     i, j = np.searchsorted(menu_ids, a), np.searchsorted(menu_ids, b)
     together = np.zeros((len(menu_ids), len(menu_ids)))

@@ -19,7 +19,8 @@ log = logging.getLogger(__name__)
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share a basket, in the restaurant and online."""
     d = Dataset(spark, data_dir)
-    return B.products_bought_together(purchases_of_both_channels(d.purchases, d.online_orders), d.menu)
+    pairs = B.basket_pairs(purchases_of_both_channels(d.purchases, d.online_orders), d.menu)
+    return B.products_bought_together(write_table(pairs, job_dir(spark, "basket_pairs", data_dir)))
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,9 @@ def test_a_large_order_makes_no_more_pairs_than_its_products(spark):
     schema = "customer_id string, order_date date, product_id long, order_ref string"
     units = spark.createDataFrame([(None, None, i % 3, "catering") for i in range(400)] + [(None, None, 0, "small")], schema)
     menu = spark.createDataFrame([(i,) for i in range(5)], "product_id long")
-    got = {(r.product_a, r.product_b): (r.baskets_together, r.baskets_a, r.lift) for r in B.products_bought_together(units, menu).collect()}
+    got = {(r.product_a, r.product_b): (r.baskets_together, r.baskets_a, r.lift) for r in B.products_bought_together(B.basket_pairs(units, menu)).collect()}
     assert got == {(0, 1): (1, 2, 1.0), (0, 2): (1, 2, 1.0), (1, 2): (1, 1, 2.0)}
-    assert B.products_bought_together(units.limit(0), menu).count() == 0
+    assert B.products_bought_together(B.basket_pairs(units.limit(0), menu)).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
