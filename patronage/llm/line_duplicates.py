@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from patronage.llm.common import WORD, stored, whole_text
-from patronage.llm.groups import links, sharing
-from patronage.llm.shingles import character_runs, character_shingles, jaccard
+from patronage.llm.groups import Texts, links, sharing
+from patronage.llm.shingles import character_runs, character_shingles
 from patronage.llm.word_encoding import pieces
 
 #: Two lines with similarity 0.8 share one of the bands with a chance of 0.997.
@@ -71,19 +71,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     wanted = candidates.groupBy("first.doc_id", "first.text_hash").agg(F.collect_list("first.at").alias("wanted")).alias("w")
     d = docs.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text")).alias("d")
     found = d.join(wanted, F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash")))
-    texts = stored(found.select(F.explode(F.transform("wanted", lambda i: F.get(F.split("text", "\n"), i))).alias("line")).select(F.xxhash64("line").alias("node"), "line"), "line-texts")
+    texts = stored(found.select(F.explode(F.transform("wanted", lambda i: F.get(F.split("text", "\n"), i))).alias("text")).select(F.xxhash64("text").alias("node"), "text"), "line-texts")
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces(batch, "line_b", _PIECE):
-                a, b = character_shingles(part["line_a"]), character_shingles(part["line_b"])
-                yield part.select(["a", "b"]).filter(pa.array(jaccard(a, np.ones(len(a)), b, np.ones(len(b)), part.num_rows) >= threshold))
-
-    def check(pairs: DataFrame) -> DataFrame:
-        sides = (texts.select(F.col("node").alias(s), F.col("line").alias(f"line_{s}")) for s in "ab")
-        return pairs.join(next(sides), "a").join(next(sides), "b").mapInArrow(similar, "a long, b long").distinct()
+    def weigh(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        shingles = character_shingles(some)
+        return shingles, np.ones(len(shingles))
 
-    _, groups = links(shared, check)
+    _, groups = links(shared, Texts(texts, weigh, threshold, _PIECE))
     grouped = lines.join(groups, "node", "left").select("doc_id", "text_hash", "at", F.coalesce("component", "node").alias("group"))
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), "text_hash", "at")
     firsts = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("group", "first")

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.common import stored, whole_text
-from patronage.llm.groups import links, sharing
-from patronage.llm.shingles import HASH_BITS, HASH_MASK, jaccard, word_shingles
+from patronage.llm.groups import Texts, links, sharing
+from patronage.llm.shingles import HASH_BITS, HASH_MASK, word_shingles
 from patronage.llm.word_encoding import pieces
 
 #: A pair with similarity 0.8 shares one of the bands with a chance of 0.9998.
@@ -139,17 +139,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     t, c = texts.alias("t"), candidates.alias("c")
     compared = stored(t.join(c, F.col("t.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("t.node") == F.col("c.node"))).select("t.node", "text"), "candidates")
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces(batch, "text_b", _PIECE):
-                value = jaccard(*weigh(part["text_a"]), *weigh(part["text_b"]), part.num_rows)
-                yield part.select(["a", "b"]).filter(pa.array(value >= threshold))
-
-    def check(pairs: DataFrame) -> DataFrame:
-        sides = (compared.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
-        return pairs.join(next(sides), "a").join(next(sides), "b").mapInArrow(similar, "a long, b long").distinct()
-
-    found, components = links(shared, check)
+    found, components = links(shared, Texts(compared, weigh, threshold, _PIECE))
     degrees = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     groups = components.join(degrees, "node")
     return nodes.join(groups, "node", "left").select("doc_id", "node", F.coalesce("component", "node").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
