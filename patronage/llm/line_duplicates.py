@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from patronage.llm.common import WORD, stored, whole_text
 from patronage.llm.groups import Texts, links, sharing
@@ -85,16 +84,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("lines"))
 
 
-@F.udf(StringType(), useArrow=True)
-def _without(text: str | None, lines: list[int] | None) -> str | None:
-    if text is None or lines is None:
-        return text
-    gone = set(lines)
-    return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-
-
-def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with each repeated line removed, and its number of them in ``n_removed``.
+def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, count: str = "n_removed") -> DataFrame:
+    """``docs`` with each repeated line removed, and its number of them in ``count``, in place of such a column.
 
     Other columns stay as they are, but for ``n_chars``, the length of the text.
     Null texts stay null.  Rows that repeat the id and the text of a document
@@ -103,7 +94,8 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     repeated = repeated_lines(docs, threshold).alias("r")
     d = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("d")
     joined = d.join(repeated, F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("d.text_hash") == F.col("r.text_hash")), "left")
-    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(_without(F.when(F.col("lines").isNotNull(), F.col("row.text")), "lines"))
+    kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("lines", i))
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     changed = {"text": text, "n_chars": F.length(text)}
-    columns = [(changed[c].cast(docs.schema[c].dataType) if c in changed else F.col("row")[c]).alias(c) for c in docs.columns if c != "n_removed"]
-    return joined.select(*columns, F.coalesce(F.size("lines"), F.lit(0)).alias("n_removed"))
+    columns = [(changed[c].cast(docs.schema[c].dataType) if c in changed else F.col("row")[c]).alias(c) for c in docs.columns if c != count]
+    return joined.select(*columns, F.coalesce(F.size("lines"), F.lit(0)).alias(count))

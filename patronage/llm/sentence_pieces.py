@@ -141,7 +141,7 @@ class Codec:
         return [t[1:] if lead and t.startswith(" ") else t for t in texts]
 
 
-@lru_cache(maxsize=1)  # a Python worker keeps the words it knows for its next task
+@lru_cache(maxsize=1)  # a Python worker keeps the model for its next task
 def codec(data: bytes) -> Codec:
     return Codec(data)
 
@@ -163,6 +163,8 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(ids.astype(np.int32)))
                 restored = pc.equal(pa.array(own.decode(ids, lengths), part["text"].type), part["text"])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], lists, pa.array(lengths), restored], ["doc_id", "ids", "n_ids", "restored"])
+        if own.words:  # the worker lives on, and other jobs need its memory
+            own.words.forget()
 
     rows = docs.select("doc_id", whole_text().alias("text"))
     return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, n_ids long, restored boolean")

@@ -15,6 +15,7 @@ frame.  A reader seeks to the footer, then to any block.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -120,8 +121,9 @@ def byte_bpe_encoder(tokenizer_json: str) -> WordEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], IRREGULAR)
+    # A text that spells out a special token is encoded whole, as the tokenizer looks for those before it cuts words.
+    special = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    return WordEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], "|".join([IRREGULAR, *special]))
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id: int = 0, bits: int = 8) -> DataFrame:
@@ -129,8 +131,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id
 
     Returns the files in order: ``path``, ``n_docs``, ``n_ids`` and ``start``,
     the number of ids in the files before.  ``tokenizer_json`` is the content
-    of a tokenizers file with byte-level BPE.  Special tokens in a text are
-    read as ordinary text; each document ends with ``end_id``.  Null texts are
+    of a tokenizers file with byte-level BPE.  A special token that a
+    text spells out gets its own id, as by the tokenizer's default; each document ends with ``end_id``.  Null texts are
     empty, null ids come first, and rows with equal ids are ordered by a hash
     of their text.  ``out_dir`` has to be in a store that all executors reach.
     A task that is run again writes a new file, and the returned table names

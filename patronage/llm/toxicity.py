@@ -57,7 +57,9 @@ def _logistic(x):
 
 def ftrl(examples: list[tuple[np.ndarray, int]], alpha: float = 2.0, beta: float = 1.0, l1: float = 5.0, l2: float = 0.1, epochs: int = 4) -> dict[int, float]:
     """Weights other than zero, by feature; ``BIAS`` is the constant."""
-    z, n = np.zeros((2, (1 << FEATURE_BITS) + 1))
+    known = np.unique(np.concatenate([features for features, _ in examples]))
+    examples = [(np.searchsorted(known, features), label) for features, label in examples]
+    z, n = np.zeros((2, len(known) + 1))
     penalty = np.full(len(z), l1)
     penalty[BIAS] = 0
 
@@ -73,7 +75,7 @@ def ftrl(examples: list[tuple[np.ndarray, int]], alpha: float = 2.0, beta: float
             n[at] += gradient**2
     w = weights(slice(None))
     used = np.flatnonzero(w)
-    return {int(i) if i < len(w) - 1 else BIAS: float(w[i]) for i in used}
+    return {int(known[i]) if i < len(known) else BIAS: float(w[i]) for i in used}
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> dict[int, float]:

@@ -48,9 +48,10 @@ class WordEncoder:
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], irregular: str, max_words: int = 1_200_000):
         self.encode, self.irregular, self.max_words = encode, irregular, max_words
         self.line_end = encode(["a\n"])[0][-1]
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of all words seen."""
         self.known: dict[str, int] = {}
         self.flat, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
@@ -64,7 +65,7 @@ class WordEncoder:
     def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each word start in ``self.flat``, and how many there are."""
         if len(self.known) > self.max_words:
-            self._forget()
+            self.forget()
         new = [w for w in dict.fromkeys(words) if w not in self.known]
         plain = [w.split() == [w.lstrip(" ")] for w in new]  # no white space but the leading one
         for part, encode in (([w for w, p in zip(new, plain, strict=True) if p], self._encode_lines), ([w for w, p in zip(new, plain, strict=True) if not p], lambda ws: pooled(self.encode(ws)))):

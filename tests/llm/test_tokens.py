@@ -40,7 +40,6 @@ def test_files_hold_the_ids_of_all_documents_in_order(spark, docs, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as f:
         text = f.read()
     tokenizer = Tokenizer.from_str(text)
-    tokenizer.encode_special_tokens = True
     files = token_files.write_token_files(docs, text, str(tmp_path / "ids"))
     rows = sorted(token_files.token_digests(files, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == sorted((r.doc_id for r in docs.collect()), key=lambda i: (i is not None, i))
