@@ -75,6 +75,12 @@ def test_recommendations_are_new_and_hit_twice_as_often_as_random_picks(spark, d
     assert report.hits == hits and report.random_hits == pytest.approx(random_hits)
 
 
+def test_recommendations_can_be_read_after_another_run(spark, odd):
+    first = jobs.recommend_products(spark, odd)
+    rows = jobs.recommendation_hits(spark, odd).first().recommendations
+    assert first.count() == rows > 0
+
+
 def test_customers_who_bought_everything_get_no_recommendation(spark):
     menu = spark.createDataFrame([(i,) for i in range(4)], "product_id long")
     past = spark.createDataFrame([("all", i) for i in range(4)] + [("some", 0), ("some", 3)], "customer_id string, product_id long")
