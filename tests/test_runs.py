@@ -26,6 +26,12 @@ def test_run_subscription_reports_counts_each_written_report(spark, odd):
         assert report[name] == getattr(subscription_reports, name)(spark, odd).count()
 
 
+def test_plan_history_can_be_read_after_another_run(spark, odd):
+    first = subscription_reports.plan_history(spark, odd)
+    again = subscription_reports.plan_history(spark, odd)
+    assert first.count() == again.count() > 0
+
+
 def test_incremental_history_equals_full_rebuild(spark, odd):
     df = incremental.refresh_plan_history_incremental(spark, odd)
     assert_matches_sql(df, odd, reference_sql("plan_history"))
