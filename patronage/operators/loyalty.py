@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import as_date, join_names, label_or, sorted_distinct_join
-from patronage.operators.relational import small_dimension
+from patronage.operators.relational import growing_dimension, small_dimension
 
 NOT_MEMBER = "not member"
 
@@ -55,7 +55,7 @@ def _priced(df: DataFrame, menu: DataFrame, how: str = "inner") -> DataFrame:
 
 def _enrolled(members: DataFrame) -> DataFrame:
     """Members with a known enrolment day (a member row without one never qualifies)."""
-    return members.where(F.col("join_date").isNotNull()).select("customer_id", "join_date")
+    return growing_dimension(members.where(F.col("join_date").isNotNull()).select("customer_id", "join_date"))
 
 
 def _customers(purchases: DataFrame) -> DataFrame:

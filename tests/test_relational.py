@@ -25,6 +25,18 @@ def random_rows(spark, request):
     return spark.createDataFrame(rows, "k bigint, day date, tie bigint, v string")
 
 
+def test_many_members_are_neither_broadcast_nor_sorted(spark, capsys):
+    purchases = spark.range(50).selectExpr("cast(id % 7 as string) customer_id", "date'2021-01-01' order_date", "id % 3 product_id")
+    members = spark.range(9).selectExpr("cast(id as string) customer_id", "date'2021-01-01' join_date")
+    joined = purchases.join(relational.growing_dimension(members, max_rows=5), "customer_id", "left")
+    assert joined.where("join_date IS NOT NULL").count() == 50
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Broadcast" not in plan
+    purchases.join(relational.growing_dimension(members, max_rows=9), "customer_id", "left").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_with_neighbours_equals_lead_and_lag(random_rows):
     w = Window.partitionBy("k").orderBy("day", "tie")
     expected = random_rows.select(
