@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.functions.expressions import month_label, month_name, utc_date
 from patronage.operators.loyalty import points_rate
 from patronage.operators.loyalty_insights import arrival_lateness
-from patronage.operators.relational import small_dimension
+from patronage.operators.relational import growing_dimension, small_dimension
 from patronage.operators.subscriptions import TRIAL
 from patronage.plans.incremental import HistoryTable
 from patronage.plans.storage import table_exists
@@ -138,7 +138,7 @@ def start_member_points(spark: SparkSession, data_dir: str, out: str, checkpoint
     """Points of members from their enrolment day on, kept current as purchase rows arrive."""
     d = Dataset(spark, data_dir)
     menu = small_dimension(d.menu.select("product_id", "product_name", "price"))
-    members = d.members.where(F.col("join_date").isNotNull()).select("customer_id", "join_date")
+    members = growing_dimension(d.members.where(F.col("join_date").isNotNull()).select("customer_id", "join_date"))
     rows = stream_table(spark, data_dir, "purchases", files_per_batch).where(F.col("customer_id").isNotNull())
     qualifying = rows.join(menu, "product_id").join(members, "customer_id").where(F.col("order_date") >= F.col("join_date"))
     earned = F.col("price").cast("long") * points_rate(F.col("product_name"))
