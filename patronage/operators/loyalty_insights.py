@@ -210,11 +210,16 @@ def customer_lifetime_value(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     ``avg_monthly_spend`` is menu spend over tenure, rounded half up to cents,
     and ``projected_yearly_spend`` is twelve times that.
     """
-    daily = _daily_totals(purchases.where(F.col("order_date").isNotNull()), menu)
-    per_customer = daily.groupBy("customer_id").agg(
-        F.min("order_date").alias("_first"),
-        F.max("order_date").alias("_last"),
-        F.count_distinct(month_start(F.col("order_date"))).alias("active_months"),
+    dated = purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    rows = dated.join(small_dimension(menu.select("product_id", "price")), "product_id", "left")
+    # Months are fewer than days, and need no second aggregate to count them.
+    months = rows.groupBy("customer_id", month_start(F.col("order_date")).alias("_month")).agg(
+        F.min("order_date").alias("_first"), F.max("order_date").alias("_last"), F.sum(F.col("price").cast("long")).alias("spend")
+    )
+    per_customer = months.groupBy("customer_id").agg(
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.count(F.lit(1)).alias("active_months"),
         F.coalesce(F.sum("spend"), F.lit(0)).alias("spend"),
     )
     tenure = (F.year("_last") * 12 + F.month("_last")) - (F.year("_first") * 12 + F.month("_first")) + 1
