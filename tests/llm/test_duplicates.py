@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -61,6 +62,28 @@ def test_a_bucket_is_connected_as_by_comparing_all_pairs(spark):
     assert {tuple(sorted(p)) for p in found.collect()} <= {tuple(sorted(p)) for p in alike}
 
 
+def test_links_among_many_texts_with_common_differences(spark, monkeypatch):
+    # Made-up texts: each has six of twelve passages, so half of the bucket has each passage; only the last two texts are alike to others.
+    monkeypatch.setattr(groups, "BLOCK_TEXTS", 200)
+    passages = [[f"p{i}-{k}" for k in range(12)] for i in range(12)]
+    texts = [[f"base{k}" for k in range(24)] + sum(some, []) for some in combinations(passages, 6)]
+    texts += [texts[c][:-1] + ["end"] for c in (300, 500)]
+    bands = spark.createDataFrame([(i, 0, 7) for i in range(len(texts))], "node long, band int, hash long")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "node long, text string")
+    found, components = groups.links(groups.sharing(bands), groups.Texts(table, lambda some: word_shingles(some, 1), 0.8, 1 << 12))
+    assert sorted(tuple(sorted(p)) for p in found.collect()) == [(300, 924), (500, 925)]
+    assert dict(map(tuple, components.collect())) == {i: i for i in range(924)} | {924: 300, 925: 500}
+
+
+def test_shared_weights_are_those_of_each_pair():
+    rng = random.Random(2)
+    texts = pa.array([" ".join(rng.choices("abc", k=rng.randrange(40))) for _ in range(30)])
+    keys, weights = word_shingles(texts, 2)
+    got = groups.shared_weights(keys & groups.HASH_MASK, keys >> groups.HASH_BITS, weights, 30)
+    of = [dict(zip(*word_shingles(texts[i : i + 1], 2), strict=True)) for i in range(30)]
+    assert got.tolist() == [[sum(min(n, b[k]) for k, n in a.items() if k in b) if a is not b else got[i, i] for b in of] for i, a in enumerate(of)]
+
+
 @pytest.fixture(scope="module")
 def copies(spark):
     """Made-up documents: group g has exact copies and copies with one word changed."""
