@@ -318,8 +318,8 @@ def ranked_purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataF
 
     The dense rank is computed on distinct member days per customer (at most
     one row per calendar day), then joined back on ``(customer_id,
-    order_date)``, so a customer with a huge share of rows never sorts its
-    raw rows in one task.
+    order_date)``.  The purchases stream past a hash table of those days, so
+    none of them is sorted, however many a customer has.
     """
     ledger = purchase_ledger(purchases, menu, members)
     dated = purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
@@ -334,6 +334,6 @@ def ranked_purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataF
         "ranking",
         F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date")).cast("long"),
     ).withColumn("member", F.lit("Y"))
-    return ledger.join(ranks, ["customer_id", "order_date", "member"], "left").select(
+    return ledger.join(ranks.hint("shuffle_hash"), ["customer_id", "order_date", "member"], "left").select(
         "customer_id", "order_date", "product_name", "price", "member", "ranking"
     )

@@ -1,5 +1,8 @@
+import datetime as dt
+
 import pytest
 
+from patronage.operators import loyalty as L
 from patronage.operators.sql import reference_sql
 from patronage.plans import loyalty_reports as jobs
 from tests.oracle import assert_matches_sql, assert_schema
@@ -25,3 +28,20 @@ def test_loyalty_query_matches_reference_sql(spark, data_root, name, folder):
     df = getattr(jobs, name)(spark, data_dir)
     assert_schema(df, SCHEMAS[name])
     assert_matches_sql(df, data_dir, reference_sql(name))
+
+
+def test_ranking_visit_days_sorts_no_purchases(spark, capsys):
+    days = [dt.date(2021, 1, d) for d in (1, 2, 2, 5)]
+    purchases = spark.createDataFrame([("a", d, 1) for d in days], "customer_id string, order_date date, product_id long")
+    menu = spark.createDataFrame([(1, "soup", 4)], "product_id long, product_name string, price int")
+    members = spark.createDataFrame([("a", days[1])], "customer_id string, join_date date")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        ledger = L.ranked_purchase_ledger(purchases, menu, members)
+        ledger.explain()
+        assert sorted((r.order_date.day, r.ranking or 0) for r in ledger.collect()) == [(1, 0), (2, 1), (2, 1), (5, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
