@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,20 +88,24 @@ def late_purchase_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEDGER_ORDER = ["customer_id", "order_date", "product_name", "price", "member"]
+# A task sorts about this many rows, however long the table is.
+SORTED_ROWS_PER_TASK = 1_000_000
 
 
-def number_sorted_rows(df: DataFrame, order: list[str], position: str = "row_position") -> DataFrame:
+def number_sorted_rows(df: DataFrame, order: list[str], n_rows: int, position: str = "row_position") -> DataFrame:
     """Sort ``df`` globally and number the rows 1, 2, ... in that order.
 
-    The sort is a range-partitioned shuffle; the sorted partitions are
-    checkpointed so their boundaries stay fixed, each partition's row count
-    gives its starting offset (a table with one row per partition), and each
-    row adds its place within the partition.  No step gathers rows into one
-    task.
+    The sort is a range-partitioned shuffle.  It has as many parts as ``n_rows``,
+    the number of rows in ``df``, calls for, so the memory of a task doesn't grow
+    with the table.  The sorted partitions are checkpointed so their boundaries
+    stay fixed, each partition's row count gives its starting offset (a table
+    with one row per partition), and each row adds its place within the
+    partition.  No step gathers rows into one task.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    sorted_rows = df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    by = [F.col(c).asc_nulls_first() for c in order]
+    sorted_rows = df.repartitionByRange(max(1, math.ceil(n_rows / SORTED_ROWS_PER_TASK)), *by).sortWithinPartitions(*by)
     tagged = sorted_rows.select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")
     ).checkpoint(eager=True)
@@ -111,7 +117,8 @@ def number_sorted_rows(df: DataFrame, order: list[str], position: str = "row_pos
     )
     numbered = tagged.join(F.broadcast(offsets), "_part")
     pos = F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_mono") - F.col("_first")) + 1
-    return numbered.select(*df.columns, pos.cast("long").alias(position)).sortWithinPartitions(position)
+    # A partition is read in the order it was written in, so its positions ascend.
+    return numbered.select(*df.columns, pos.cast("long").alias(position))
 
 
 def ordered_ledger_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,5 +129,5 @@ def ordered_ledger_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = Dataset(spark, data_dir)
     ledger = L.purchase_ledger(d.purchases, d.menu, d.members)
-    numbered = number_sorted_rows(ledger, LEDGER_ORDER)
+    numbered = number_sorted_rows(ledger, LEDGER_ORDER, d.purchases.count())
     return write_table(numbered, job_dir(spark, "ordered_ledger_export", data_dir))

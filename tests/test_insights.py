@@ -1,4 +1,7 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.operators.sql import reference_sql
 from patronage.plans import insight_reports as jobs
@@ -93,3 +96,12 @@ def test_customer_lifetime_value_matches_reference_sql(spark, data_root, folder)
         "spend bigint, avg_monthly_spend decimal(12,2), projected_yearly_spend decimal(14,2)",
     )
     assert_matches_sql(df, data_dir, reference_sql("customer_lifetime_value"))
+
+
+def test_a_longer_table_is_sorted_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "SORTED_ROWS_PER_TASK", 100)
+    rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("n"))
+    got = jobs.number_sorted_rows(rows, ["n"], 1000).withColumn("part", F.spark_partition_id()).collect()
+    assert [(r.n, r.row_position) for r in got] == [(i, i + 1) for i in range(1000)]
+    sizes = Counter(r.part for r in got)
+    assert len(sizes) == 10 and max(sizes.values()) < 300
