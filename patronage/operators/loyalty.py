@@ -11,18 +11,23 @@ broadcast join to the small menu (Spark combines map-side, so the hot card
 never reaches one task as raw rows), or first compact purchases to daily
 product counts with :func:`daily_units` and do per-customer work on that
 bounded table (at most days x products rows per customer).
+
+Where several reports are made of the same purchases, all of them can start
+from :func:`counted_purchases` instead: every operator takes these counts as
+``purchases`` too, and finds the rows of a customer together already.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import as_date, join_names, label_or, sorted_distinct_join
-from patronage.operators.relational import growing_dimension, small_dimension
+from patronage.operators.relational import COPY_CHUNK_ROWS, growing_dimension, repeat_rows, small_dimension
 
 NOT_MEMBER = "not member"
 
@@ -33,6 +38,51 @@ BONUS_MULTIPLIER = 2
 PROMOTION_DAYS = 7
 POINTS_CUTOFF = dt.date(2021, 1, 31)
 
+PURCHASE = ["customer_id", "order_date", "product_id"]
+# A task counts about this many purchases, however many there are.
+PURCHASES_PER_TASK = 500_000
+# A count of more purchases than this moves to another task before it is written out as single rows.
+UNITS_IN_PLACE = 100
+
+
+def counted_purchases(purchases: DataFrame) -> DataFrame:
+    """Equal purchases as one row with their number in ``units``, dealt by customer.
+
+    Purchases without a customer are kept.  They are first dealt by customer,
+    day and product, so that those of a very frequent card are counted by many
+    tasks.  The number of parts follows from that of the purchases, so the
+    memory of a task doesn't grow with the table.
+    """
+    parts = max(math.ceil(purchases.count() / PURCHASES_PER_TASK), purchases.sparkSession.sparkContext.defaultParallelism)
+    counts = purchases.select(*PURCHASE).repartition(parts, *PURCHASE).groupBy(*PURCHASE).agg(F.count(F.lit(1)).alias("units"))
+    return counts.repartition(parts, "customer_id")
+
+
+def _counted(purchases: DataFrame) -> bool:
+    return "units" in purchases.columns
+
+
+def _n_purchases(purchases: DataFrame) -> Column:
+    """The number of purchases in a group of rows."""
+    return F.sum("units") if _counted(purchases) else F.count(F.lit(1))
+
+
+def _times_units(value: Column, purchases: DataFrame) -> Column:
+    return value * F.col("units") if _counted(purchases) else value
+
+
+def _each_purchase(rows: DataFrame) -> DataFrame:
+    """One row for each purchase that ``rows`` count.
+
+    Most are written out in place.  Large counts are cut and spread first, so no
+    task writes all purchases of a very frequent card.
+    """
+    chunk = F.lit(COPY_CHUNK_ROWS).cast("long")
+    large = rows.where(F.col("units") > UNITS_IN_PLACE).withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("units"), chunk)))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = large.withColumn("units", F.least(chunk, F.col("units") - F.col("_from") + 1)).repartition(parts, *PURCHASE, "_from").drop("_from")
+    return repeat_rows(rows.where(F.col("units") <= UNITS_IN_PLACE).unionByName(spread), "units")
+
 
 def daily_units(purchases: DataFrame) -> DataFrame:
     """Compact purchases to ``(customer_id, order_date, product_id, units)``.
@@ -40,6 +90,8 @@ def daily_units(purchases: DataFrame) -> DataFrame:
     Rows without a customer are dropped.  ``units`` counts identical rows, so
     no purchase is lost.
     """
+    if _counted(purchases):
+        return purchases.where(F.col("customer_id").isNotNull())
     return (
         purchases.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "order_date", "product_id")
@@ -81,7 +133,7 @@ def customer_spend(purchases: DataFrame, menu: DataFrame, formatted: bool = True
     all-NULL total stays NULL.
     """
     rows = _priced(purchases.where(F.col("customer_id").isNotNull()), menu)
-    total = F.sum(F.col("price").cast("long"))
+    total = F.sum(_times_units(F.col("price").cast("long"), purchases))
     out = rows.groupBy("customer_id").agg(total.alias("total"))
     if not formatted:
         return out
@@ -100,19 +152,25 @@ def visit_days(purchases: DataFrame, formatted: bool = True) -> DataFrame:
     return out.select("customer_id", F.concat(F.col("days").cast("string"), F.lit(" days")).alias("number_of_days"))
 
 
-def _names_on_edge_day(rows: DataFrame, sep: str, pick: str = "min") -> DataFrame:
+def _names_on_edge_day(rows: DataFrame, sep: str, pick: str = "min", daily: bool = False) -> DataFrame:
     """Distinct names bought on each customer's earliest (or latest) day among ``rows``.
 
     ``rows`` holds ``(customer_id, order_date, product_name)`` with dates
     present.  The edge day comes from a plain hash aggregate (combined
     map-side), and names are collected only for that day's rows, which are
     joined back on ``(customer_id, order_date)`` so a hot customer spreads
-    over its days.  Names are sorted in binary text order; NULL names are
-    skipped and an all-NULL day gives NULL.
+    over its days.  With ``daily`` counts a customer has few rows, which stay
+    together.  Names are sorted in binary text order; NULL names are skipped and
+    an all-NULL day gives NULL.
     """
     agg = F.min if pick == "min" else F.max
     edge = rows.groupBy("customer_id").agg(agg("order_date").alias("order_date"))
-    on_day = rows.join(edge, ["customer_id", "order_date"])
+    if daily:
+        day, last = F.col("order_date"), F.col("_edge")
+        # No day lies beyond the edge.  An equality would be a join key and deal all rows again.
+        on_day = rows.join(edge.withColumnRenamed("order_date", "_edge").hint("shuffle_hash"), "customer_id").where(day <= last if pick == "min" else day >= last)
+    else:
+        on_day = rows.join(edge, ["customer_id", "order_date"])
     return on_day.groupBy("customer_id").agg(sorted_distinct_join(F.collect_set("product_name"), sep).alias("names"))
 
 
@@ -129,13 +187,13 @@ def first_items(purchases: DataFrame, menu: DataFrame, sep: str = ",") -> DataFr
     The first day is the earliest dated purchase of an on-menu product.
     Customers without such a purchase have no row.
     """
-    firsts = _names_on_edge_day(_known_dated(purchases, menu), sep)
+    firsts = _names_on_edge_day(_known_dated(purchases, menu), sep, daily=_counted(purchases))
     return firsts.select("customer_id", F.col("names").alias("first_item"))
 
 
 def first_basket(purchases: DataFrame, menu: DataFrame, sep: str = ", ") -> DataFrame:
     """:func:`first_items` joined by ``sep`` for every customer who ever bought (NULL if none)."""
-    firsts = _names_on_edge_day(_known_dated(purchases, menu), sep)
+    firsts = _names_on_edge_day(_known_dated(purchases, menu), sep, daily=_counted(purchases))
     return _customers(purchases).join(firsts, "customer_id", "left").select(
         "customer_id", F.col("names").alias("first_item")
     )
@@ -149,7 +207,7 @@ def top_products(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame
     counts = (
         purchases.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("times_was_purchased"))
+        .agg(_n_purchases(purchases).alias("times_was_purchased"))
     )
     top = counts.orderBy(F.col("times_was_purchased").desc(), F.col("product_id").asc()).limit(k)
     names = small_dimension(menu.select("product_id", "product_name"))
@@ -166,7 +224,7 @@ def favourite_items(purchases: DataFrame, menu: DataFrame, sep: str = ", ") -> D
     counts = (
         purchases.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("customer_id", "product_id")
-        .agg(F.count(F.lit(1)).alias("product_count"))
+        .agg(_n_purchases(purchases).alias("product_count"))
     )
     best = counts.withColumn("_best", F.max("product_count").over(Window.partitionBy("customer_id")))
     top = best.where(F.col("product_count") == F.col("_best")).drop("_best")
@@ -190,15 +248,13 @@ def first_purchase_as_member(purchases: DataFrame, menu: DataFrame, members: Dat
     Customers without such a purchase, members included, get one ``not
     member`` row.
 
-    The first day comes from distinct products a day.  Purchases are then looked
-    up by customer, day and product, so those of one card are spread over tasks.
+    The first day comes from daily counts, which are written out as single
+    purchases afterwards.
     """
-    keys = ["customer_id", "order_date", "product_id"]
-    bought = purchases.where(F.col("customer_id").isNotNull()).select(*keys)
-    daily = _priced(bought.distinct(), menu).join(_enrolled(members), "customer_id").where(F.col("order_date") >= F.col("join_date"))
+    daily = _member_days(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
     first_day = F.min("order_date").over(Window.partitionBy("customer_id"))
-    firsts = daily.withColumn("_first", first_day).where(F.col("order_date") == F.col("_first")).select(*keys, "product_name")
-    rows = bought.join(firsts, keys).select("customer_id", F.coalesce("product_name", F.lit(NOT_MEMBER)).alias("first_product"))
+    firsts = daily.withColumn("_first", first_day).where(F.col("order_date") == F.col("_first")).select(*PURCHASE, "product_name", "units")
+    rows = _each_purchase(firsts).select("customer_id", F.coalesce("product_name", F.lit(NOT_MEMBER)).alias("first_product"))
     others = _customers(purchases).join(firsts.select("customer_id").distinct(), "customer_id", "left_anti")
     return rows.unionByName(others.withColumn("first_product", F.lit(NOT_MEMBER)))
 
@@ -212,7 +268,7 @@ def last_purchase_before_joining(
 ) -> DataFrame:
     """Distinct names bought on each customer's last day before enrolment, or ``not member``."""
     before = _before_joining(purchases, menu, members).select("customer_id", "order_date", "product_name")
-    lists = _names_on_edge_day(before, sep, pick="max").select("customer_id", F.col("names").alias("last_product"))
+    lists = _names_on_edge_day(before, sep, pick="max", daily=True).select("customer_id", F.col("names").alias("last_product"))
     return _customers(purchases).join(lists, "customer_id", "left").select(
         "customer_id", F.coalesce("last_product", F.lit(NOT_MEMBER)).alias("last_product")
     )
@@ -247,7 +303,7 @@ def loyalty_points(
     """Points on all purchases: ``rate`` per currency unit, times ``multiplier`` for bonus products."""
     rows = _priced(purchases.where(F.col("customer_id").isNotNull()), menu)
     earned = F.col("price").cast("long") * points_rate(F.col("product_name"), bonus_products, rate, multiplier)
-    return rows.groupBy("customer_id").agg(F.sum(earned).alias("points"))
+    return rows.groupBy("customer_id").agg(F.sum(_times_units(earned, purchases)).alias("points"))
 
 
 def member_points(
@@ -298,42 +354,47 @@ def promotion_points(
     return out.select("customer_id", label_or(F.col("points"), NOT_MEMBER).alias("points"))
 
 
+def _ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """``purchases``, or their counts, with product name, price and ``Y``/``N`` membership that day."""
+    columns = [*PURCHASE, "units"] if _counted(purchases) else PURCHASE
+    priced = _priced(purchases.select(*columns), menu, "left")
+    joined = priced.join(_enrolled(members), "customer_id", "left")
+    member = F.when(
+        F.col("join_date").isNotNull() & F.col("order_date").isNotNull() & (F.col("order_date") >= F.col("join_date")),
+        F.lit("Y"),
+    ).otherwise(F.lit("N"))
+    return joined.select(*columns, "product_name", "price", member.alias("member"))
+
+
 def purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase row with product name, price and ``Y``/``N`` membership that day.
 
     Keeps all rows: repeats, unknown products and missing customers.
     """
-    priced = _priced(purchases.select("customer_id", "order_date", "product_id"), menu, "left")
-    enrolled = _enrolled(members)
-    joined = priced.join(enrolled, "customer_id", "left")
-    member = F.when(
-        F.col("join_date").isNotNull() & F.col("order_date").isNotNull() & (F.col("order_date") >= F.col("join_date")),
-        F.lit("Y"),
-    ).otherwise(F.lit("N"))
-    return joined.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
+    ledger = _ledger(purchases, menu, members)
+    rows = _each_purchase(ledger) if _counted(purchases) else ledger
+    return rows.select("customer_id", "order_date", "product_name", "price", "member")
 
 
 def ranked_purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """:func:`purchase_ledger` plus the member visit-day number (NULL on ``N`` rows).
 
-    The dense rank is computed on distinct member days per customer (at most
-    one row per calendar day), then joined back on ``(customer_id,
-    order_date)``.  The purchases stream past a hash table of those days, so
-    none of them is sorted, however many a customer has.
+    A visit's number is its place among the customer's distinct days as a
+    member, at most one per calendar day.  The counted purchases stream past a
+    hash table of those days, so none of them is sorted, however many a
+    customer has, and are written out as single rows afterwards.
     """
-    ledger = purchase_ledger(purchases, menu, members)
-    dated = purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    member_days = (
-        dated.select("customer_id", "order_date")
+    counts = purchases if _counted(purchases) else counted_purchases(purchases)
+    visits = (
+        counts.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_id", "order_date")
         .join(_enrolled(members), "customer_id")
         .where(F.col("order_date") >= F.col("join_date"))
-        .select("customer_id", "order_date")
-        .distinct()
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_set("order_date")).alias("_days"))
     )
-    ranks = member_days.withColumn(
-        "ranking",
-        F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date")).cast("long"),
-    ).withColumn("member", F.lit("Y"))
-    return ledger.join(ranks.hint("shuffle_hash"), ["customer_id", "order_date", "member"], "left").select(
+    ledger = _ledger(counts, menu, members).join(visits.hint("shuffle_hash"), "customer_id", "left")
+    ranking = F.when(F.col("member") == "Y", F.array_position("_days", F.col("order_date")))
+    return _each_purchase(ledger.withColumn("ranking", ranking).drop("_days")).select(
         "customer_id", "order_date", "product_name", "price", "member", "ranking"
     )

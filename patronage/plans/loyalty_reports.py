@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 from patronage.operators import loyalty as L
 from patronage.plans.storage import write_table
@@ -10,6 +14,17 @@ from patronage.session import job_dir
 from patronage.sources.tables import Dataset
 
 
+@contextmanager
+def counted_once(purchases: DataFrame) -> Iterator[DataFrame]:
+    """The purchases, counted and dealt by customer once for all that is written meanwhile."""
+    counts = L.counted_purchases(purchases).persist(StorageLevel.DISK_ONLY)
+    try:
+        counts.count()  # otherwise each part of a plan that reads the counts may make them anew
+        yield counts
+    finally:
+        counts.unpersist()
+
+
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Dataset(spark, data_dir)
     return L.customer_spend(d.purchases, d.menu)
@@ -79,5 +94,6 @@ def purchase_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_purchase_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ranked purchase ledger as a reporting table, replacing the earlier one."""
     d = Dataset(spark, data_dir)
-    ledger = L.ranked_purchase_ledger(d.purchases, d.menu, d.members)
-    return write_table(ledger, job_dir(spark, "ranked_purchase_ledger", data_dir))
+    with counted_once(d.purchases) as purchases:
+        ledger = L.ranked_purchase_ledger(purchases, d.menu, d.members)
+        return write_table(ledger, job_dir(spark, "ranked_purchase_ledger", data_dir))

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.operators import loyalty as L
 from patronage.operators.sql import reference_sql
@@ -45,3 +46,11 @@ def test_ranking_visit_days_sorts_no_purchases(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_more_purchases_are_counted_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(L, "PURCHASES_PER_TASK", 10)
+    purchases = spark.range(1000).selectExpr("concat('c', id % 300) customer_id", "date'2021-01-01' order_date", "id % 2 product_id")
+    counts = L.counted_purchases(purchases)
+    assert counts.select(F.spark_partition_id()).distinct().count() > 50
+    assert counts.agg(F.sum("units")).first()[0] == 1000
