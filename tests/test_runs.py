@@ -1,12 +1,15 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 
 from pyspark.sql import functions as F
 
+from patronage.operators import loyalty as L
 from patronage.operators.sql import reference_sql
 from patronage.plans import incremental, runs
 from patronage.plans import loyalty_reports, subscription_reports
+from patronage.sources.tables import Dataset
 from tests.oracle import assert_matches_sql, assert_schema
 
 
@@ -17,6 +20,30 @@ def test_run_loyalty_reports_counts_each_written_report(spark, odd):
         assert report[name] == getattr(loyalty_reports, name)(spark, odd).count()
 
 
+def test_loyalty_reports_of_counted_purchases_are_the_same(spark, odd, monkeypatch):
+    monkeypatch.setattr(L, "UNITS_IN_PLACE", 1)
+    d = Dataset(spark, odd)
+    purchases = d.purchases.unionAll(d.purchases.where("product_id % 2 = 0"))
+    single = runs.loyalty_report_builders(purchases, d.menu, d.members)
+    with loyalty_reports.counted_once(purchases) as counts:
+        for name, build in runs.loyalty_report_builders(counts, d.menu, d.members).items():
+            got, expected = build(), single[name]()
+            assert got.dtypes == expected.dtypes, name
+            assert Counter(got.collect()) == Counter(expected.collect()), name
+
+
+def test_counted_purchases_are_dealt_once_for_all_reports(spark, odd, capsys):
+    d = Dataset(spark, odd)
+    with loyalty_reports.counted_once(d.purchases) as counts:
+        counts.count()
+        for build in (L.loyalty_points, L.first_items, L.favourite_items):
+            build(counts, d.menu).explain()
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    # What stands below the scan of the counts is how they were made.
+    used = [plan.split("InMemoryRelation")[0] for plan in plans]
+    assert len(used) == 3 and not any("Exchange hashpartitioning" in plan for plan in used)
+
+
 def test_run_subscription_reports_counts_each_written_report(spark, odd):
     df = runs.run_subscription_reports(spark, odd)
     assert_schema(df, "report string, row_count bigint")
